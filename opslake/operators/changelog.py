@@ -48,6 +48,14 @@ class CurrentTables:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._state: DataFrame | None = None
+        self._tables: dict[tuple[str, bool, bool], DataFrame] = {}
+
+    @property
+    def state(self) -> DataFrame:
+        if self._state is None:
+            self._state = self.spark.read.parquet(self.path)
+        return self._state
 
     @classmethod
     def from_messages(cls, spark: SparkSession, messages: DataFrame, tables: list[str] | None = None,
@@ -59,16 +67,20 @@ class CurrentTables:
 
     def winners(self, table: str) -> DataFrame:
         """Latest change per id of one table, delete markers included."""
-        return self.spark.read.parquet(self.path).where(F.col("source_table") == table)
+        return self.state.where(F.col("source_table") == table)
 
     def table(self, table: str, with_offset: bool = False, downstream: bool = False) -> DataFrame:
         """The current rows of ``table`` with their declared types."""
+        memo = (table, with_offset, downstream)
+        if memo in self._tables:
+            return self._tables[memo]
         live = self.winners(table).where(F.col("op") != "d")
         keep = ["offset"] if with_offset else []
         df = typed_image(live, table, keep=keep, downstream=downstream)
         if with_offset:
             cols = [c for c in df.columns if c != "offset"]
             df = df.select(*cols, F.col("offset").alias("last_offset"))
+        self._tables[memo] = df
         return df
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -76,7 +88,7 @@ class CurrentTables:
 
     def counts(self) -> DataFrame:
         """Current rows per source table, 0 for tables with none."""
-        live = (self.spark.read.parquet(self.path).where(F.col("op") != "d")
+        live = (self.state.where(F.col("op") != "d")
                 .groupBy("source_table").agg(F.count("*").alias("rows")))
         names = self.spark.createDataFrame([(t,) for t in specs.SOURCE_TABLES], "source_table string")
         return (names.join(live, "source_table", "left")
