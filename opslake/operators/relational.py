@@ -118,3 +118,21 @@ def region_ids_named(regions: DataFrame, name: str) -> DataFrame:
     """Ids of every region whose name matches, trimmed and ignoring case (names repeat)."""
     return regions.where(F.lower(F.trim(F.col("region_name"))) == name.strip().lower()).select(
         F.col("id").alias("region_id"))
+
+
+def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number all rows from 1 in ``order`` without gathering them into one task.
+
+    Rows are range-partitioned on the order and ranked inside each range;
+    each range then adds the row count of the ranges before it, taken from a
+    table with one row per partition (so its size is bounded and it is safe
+    to broadcast).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    counts = local.groupBy("__pid").agg(F.count("*").alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    return local.join(F.broadcast(offsets), "__pid").select(
+        *df.columns, (F.col("__local") + F.col("__off")).cast("int").alias(rank_col))

@@ -23,6 +23,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opslake.functions import (
     D,
@@ -61,6 +62,28 @@ MART_INPUTS: dict[str, list[str]] = {
                             "sensors", "cyber_ew_events"],
 }
 
+_S, _D, _TS = "string", "decimal(19,4)", "timestamp"
+
+# Published columns of each mart, in order.
+MART_SCHEMAS: dict[str, T.StructType] = {
+    name: T.StructType([T.StructField(c, T._parse_datatype_string(t)) for c, t in cols])
+    for name, cols in {
+        "effective_unit_strength": [("unit_id", _S), ("region_id", _S), ("weapon_id", _S), ("terrain_factor", _D),
+                                    ("effective_range_km", _D), ("adjusted_hit_probability", _D),
+                                    ("attacking_strength", _D), ("event_time", _TS)],
+        "threat_assessment": [("target_id", _S), ("region_id", _S), ("iff_status", _S), ("adjusted_confidence", _D),
+                              ("predicted_threat", _S), ("distance_km", "double"), ("response_time_sec", "double"),
+                              ("event_time", _TS)],
+        "alerts_with_commands": [("alert_id", _S), ("detection_id", _S), ("region_id", _S), ("threat_level", _S),
+                                 ("command_id", _S), ("action", _S), ("user_id", _S), ("event_time", _TS)],
+        "logistics_readiness": [("unit_id", _S), ("region_id", _S), ("supply_level", _D), ("projected_supply", _D),
+                                ("resupply_feasibility", "int"), ("event_time", _TS)],
+        "engagement_analysis": [("engagement_id", _S), ("attacker_id", _S), ("target_id", _S), ("weapon_id", _S),
+                                ("region_id", _S), ("result", _S), ("adjusted_hit_probability", _D),
+                                ("impact_factor", _D), ("event_time", _TS)],
+    }.items()
+}
+
 WEATHER_COLS = {"w_type": "type", "w_intensity": "intensity", "w_wind": "wind_speed_kmh",
                 "w_precip": "precipitation_mm", "w_time": "event_time"}
 
