@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opslake import specs
 from opslake.functions import (
     D,
     fill_missing,
@@ -66,7 +67,7 @@ _S, _D, _TS = "string", "decimal(19,4)", "timestamp"
 
 # Published columns of each mart, in order.
 MART_SCHEMAS: dict[str, T.StructType] = {
-    name: T.StructType([T.StructField(c, T._parse_datatype_string(t)) for c, t in cols])
+    name: T.StructType([T.StructField(c, specs.spark_type(t)) for c, t in cols])
     for name, cols in {
         "effective_unit_strength": [("unit_id", _S), ("region_id", _S), ("weapon_id", _S), ("terrain_factor", _D),
                                     ("effective_range_km", _D), ("adjusted_hit_probability", _D),

@@ -40,6 +40,18 @@ ROE_RULES = ["no_collateral", "restrict_airspace", "engage_foe_only", "minimize_
 COMMAND_ACTIONS = ["Engage target", "Hold position", "Retreat", "Recon area"]
 
 
+def spark_type(name: str) -> T.DataType:
+    """The Spark type of a type name used in the specs (no session needed)."""
+    simple = {"string": T.StringType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType(),
+              "double": T.DoubleType(), "int": T.IntegerType(), "bigint": T.LongType(), "date": T.DateType()}
+    if name in simple:
+        return simple[name]
+    if name.startswith("decimal(") and name.endswith(")"):
+        p, sc = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(p), int(sc))
+    raise ValueError(f"unknown type {name}")
+
+
 @dataclass(frozen=True)
 class Range:
     """A designed range of a measure; ``None`` bounds are open."""
@@ -78,7 +90,7 @@ class TableSpec:
 
     def spark_schema(self, downstream: bool = False) -> T.StructType:
         cols = self.downstream_columns if downstream else self.all_columns
-        return T.StructType([T.StructField(c, T._parse_datatype_string(t), True) for c, t in cols])
+        return T.StructType([T.StructField(c, spark_type(t), True) for c, t in cols])
 
     def text_schema(self) -> T.StructType:
         """Every declared field as text: how values sit inside a change image."""
