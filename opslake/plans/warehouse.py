@@ -64,8 +64,13 @@ def warehouse_alerts_with_commands(spark: SparkSession, root: str, out: str | No
 
 
 def register_lake_tables(spark: SparkSession, root: str, database: str = "bronze") -> DataFrame:
-    """Create the lake database and one keyed table per source table if absent, then list them."""
-    return lake.register_tables(spark, database, f"{checkpoint_root(spark)}/opslake/lake/{database}.db")
+    """Create the lake database and one keyed table per source table if absent, load current rows, list them.
+
+    Rerunning finds the tables in place and rewrites the same current rows.
+    """
+    listed = lake.register_tables(spark, database, f"{checkpoint_root(spark)}/opslake/lake/{database}.db")
+    lake.load_current(current_tables(spark, root), database)
+    return listed
 
 
 def layer_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -26,6 +26,12 @@ def register_tables(spark: SparkSession, database: str, location: str, suffix: s
             .select(F.lit(database).alias("database"), F.col("tableName").alias("table_name")))
 
 
+def load_current(cur, database: str, suffix: str = "_iceberg") -> None:
+    """Overwrite each registered lake table with the current rows of its source table."""
+    for table in specs.SOURCE_TABLES:
+        cur[table].write.insertInto(f"`{database}`.`{table}{suffix}`", overwrite=True)
+
+
 def write_clustered(df: DataFrame, path: str, time_col: str, sort_cols: list[str], partitions: int | None = None,
                     partition_col: str = "month", keep_partition_col: bool = True) -> None:
     """Monthly partitions, rows sorted by ``sort_cols`` inside each file for min/max skipping.

@@ -2,7 +2,7 @@
 
 import pytest
 
-from opslake.plans import cdc, cdc_sql, lookups, lookups_sql
+from opslake.plans import cdc, cdc_sql, lookups, lookups_sql, serving, serving_sql, silver, silver_sql
 from tests.support import assert_same, duck
 
 CASES = [
@@ -31,6 +31,29 @@ CASES = [
     (cdc.quarantine_bad_messages, cdc_sql.QUARANTINE_BAD_MESSAGES_SQL),
     (cdc.current_logistics_mart, cdc_sql.CURRENT_LOGISTICS_MART_SQL),
     (cdc.current_alerts_mart, cdc_sql.CURRENT_ALERTS_MART_SQL),
+    (silver.silver_detections, silver_sql.SILVER_DETECTIONS_SQL),
+    (silver.silver_regions, silver_sql.SILVER_REGIONS_SQL),
+    (silver.silver_units, silver_sql.SILVER_UNITS_SQL),
+    (silver.silver_weather_events, silver_sql.SILVER_WEATHER_EVENTS_SQL),
+    (silver.silver_unit_status_updates, silver_sql.SILVER_UNIT_STATUS_UPDATES_SQL),
+    (silver.silver_supply_status, silver_sql.SILVER_SUPPLY_STATUS_SQL),
+    (silver.silver_alerts, silver_sql.SILVER_ALERTS_SQL),
+    (silver.silver_commands, silver_sql.SILVER_COMMANDS_SQL),
+    (silver.clean_unit_names, silver_sql.CLEAN_UNIT_NAMES_SQL),
+    (silver.detection_headings, silver_sql.DETECTION_HEADINGS_SQL),
+    (silver.conform_cyber_ew_events, silver_sql.CONFORM_CYBER_EW_EVENTS_SQL),
+    (silver.range_violations, silver_sql.RANGE_VIOLATIONS_SQL),
+    (silver.label_violations, silver_sql.LABEL_VIOLATIONS_SQL),
+    (silver.orphan_references, silver_sql.ORPHAN_REFERENCES_SQL),
+    (silver.key_conflicts, silver_sql.KEY_CONFLICTS_SQL),
+    (silver.dedupe_alert_history, silver_sql.DEDUPE_ALERT_HISTORY_SQL),
+    (serving.hostile_targets, serving_sql.HOSTILE_TARGETS_SQL),
+    (serving.high_threat_targets, serving_sql.HIGH_THREAT_TARGETS_SQL),
+    (serving.available_units, serving_sql.AVAILABLE_UNITS_SQL),
+    (serving.regional_strength, serving_sql.REGIONAL_STRENGTH_SQL),
+    (serving.priority_alerts, serving_sql.PRIORITY_ALERTS_SQL),
+    (serving.regional_commanders, serving_sql.REGIONAL_COMMANDERS_SQL),
+    (serving.resupply_outlook, serving_sql.RESUPPLY_OUTLOOK_SQL),
 ]
 
 
