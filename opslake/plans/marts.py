@@ -15,6 +15,12 @@ Rules shared by the marts:
   counts as 0; other NULLs propagate;
 * decimals stay exact and are rounded half up to 4 places once, at the end;
 * labels compare as stored (no trimming or case folding).
+
+``compat=True`` reproduces the original streaming SQL where it differs:
+severity compared as text (``threat_level >= 'high'`` keeps high, low and
+medium and loses critical), GREATEST that is NULL when any input is NULL,
+jamming matched by comparing a sensor id with the attacker's unit id (so it
+never applies), and the unknown-distance sentinel divided by speed.
 """
 
 from __future__ import annotations
@@ -94,7 +100,7 @@ def _weather(tables: Tables) -> DataFrame:
                                            "precipitation_mm", "event_time")
 
 
-def logistics_readiness(tables: Tables) -> DataFrame:
+def logistics_readiness(tables: Tables, compat: bool = False) -> DataFrame:
     """Projected supply and resupply feasibility per (unit, region where it reported status).
 
     Each unit's latest supply report is paired with every distinct region of
@@ -123,11 +129,11 @@ def logistics_readiness(tables: Tables) -> DataFrame:
         F.col("supply_level").cast("decimal(19,4)").alias("supply_level"),
         to_measure(projected).alias("projected_supply"),
         feasible.alias("resupply_feasibility"),
-        truncate_millis(latest_time(F.col("event_time"), F.col("w_time"))).alias("event_time"),
+        truncate_millis(latest_time(F.col("event_time"), F.col("w_time"), strict=compat)).alias("event_time"),
     )
 
 
-def effective_unit_strength(tables: Tables) -> DataFrame:
+def effective_unit_strength(tables: Tables, compat: bool = False) -> DataFrame:
     """Weapon range and hit probability per (unit, region, weapon), adjusted for terrain and weather.
 
     Uses each unit's latest status per region, the unit's weapons, the
@@ -162,7 +168,7 @@ def effective_unit_strength(tables: Tables) -> DataFrame:
     )
 
 
-def threat_assessment(tables: Tables) -> DataFrame:
+def threat_assessment(tables: Tables, compat: bool = False) -> DataFrame:
     """Adjusted confidence, threat label, distance and response time per (target, region).
 
     The latest detection per (target_id, region_id) is joined to its target;
@@ -196,18 +202,29 @@ def threat_assessment(tables: Tables) -> DataFrame:
         to_measure(adj).alias("adjusted_confidence"),
         predicted.alias("predicted_threat"),
         F.coalesce(dist, F.lit(UNKNOWN_DISTANCE)).alias("distance_km"),
-        travel_time_sec(dist, F.col("speed_kmh")).alias("response_time_sec"),
+        (_sentinel_travel_time(dist, F.col("speed_kmh")) if compat
+         else travel_time_sec(dist, F.col("speed_kmh"))).alias("response_time_sec"),
         truncate_millis("event_time").alias("event_time"),
     )
 
 
-def alerts_with_commands(tables: Tables) -> DataFrame:
+def _sentinel_travel_time(dist, speed):
+    """The original draft's response time: the 1e9 sentinel itself divided by speed; 1e9 at zero speed."""
+    speed = speed.cast("double")
+    value = (F.coalesce(dist, F.lit(UNKNOWN_DISTANCE)) / speed * 3600.0).try_cast("decimal(38,4)").cast("double")
+    return F.when(flag(speed > 0), value).otherwise(F.lit(UNKNOWN_DISTANCE))
+
+
+def alerts_with_commands(tables: Tables, compat: bool = False) -> DataFrame:
     """Alerts at high or critical level with their region and latest command.
 
     The action shows only when the command's user is a commander.
     """
-    alerts = filter_min_level(tables["alerts"], "threat_level", "threat_level", "high").select(
-        F.col("id").alias("alert_id"), "detection_id", "threat_level", "created_at")
+    if compat:
+        severe = tables["alerts"].where(F.col("threat_level") >= F.lit("high"))
+    else:
+        severe = filter_min_level(tables["alerts"], "threat_level", "threat_level", "high")
+    alerts = severe.select(F.col("id").alias("alert_id"), "detection_id", "threat_level", "created_at")
     det = tables["detections"].select(F.col("id").alias("detection_id"), "region_id")
     a = alerts.join(det, "detection_id")
     cmd = latest_per_key(
@@ -225,11 +242,11 @@ def alerts_with_commands(tables: Tables) -> DataFrame:
         "command_id",
         F.when(flag(F.col("role") == "commander"), F.col("action")).alias("action"),
         "user_id",
-        truncate_millis(latest_time(F.col("created_at"), F.col("c_time"))).alias("event_time"),
+        truncate_millis(latest_time(F.col("created_at"), F.col("c_time"), strict=compat)).alias("event_time"),
     )
 
 
-def engagement_analysis(tables: Tables, with_conditions: bool = False) -> DataFrame:
+def engagement_analysis(tables: Tables, with_conditions: bool = False, compat: bool = False) -> DataFrame:
     """Context for each engagement: attacker region, adjusted hit probability and impact factor.
 
     The attacker's status as of the engagement (only statuses whose region
@@ -251,9 +268,13 @@ def engagement_analysis(tables: Tables, with_conditions: bool = False) -> DataFr
     e = e.join(regions, "region_id", "left")
     e = asof_join(e, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id",
                   {"w_type": "type", "w_intensity": "intensity"})
-    sensors = tables["sensors"].select(F.col("id").alias("target_sensor_id"), F.col("unit_id").alias("jam_unit"))
-    jam = tables["cyber_ew_events"].select("id", "target_sensor_id", "effect", "event_time").join(
-        sensors, "target_sensor_id")
+    if compat:
+        jam = tables["cyber_ew_events"].select("id", F.col("target_sensor_id").alias("jam_unit"), "effect",
+                                               "event_time")
+    else:
+        sensors = tables["sensors"].select(F.col("id").alias("target_sensor_id"), F.col("unit_id").alias("jam_unit"))
+        jam = tables["cyber_ew_events"].select("id", "target_sensor_id", "effect", "event_time").join(
+            sensors, "target_sensor_id")
     e = asof_join(e, jam, "attacker_id", "event_time", "jam_unit", "event_time", "id", {"j_effect": "effect"})
     fog = flag(F.col("w_type") == "fog")
     jammed = flag(F.col("j_effect") == "jammed")
@@ -287,6 +308,6 @@ MARTS = {
 }
 
 
-def build_mart(name: str, tables: Tables) -> DataFrame:
+def build_mart(name: str, tables: Tables, compat: bool = False) -> DataFrame:
     """The named mart over ``tables``, with exactly its published columns."""
-    return MARTS[name](tables)
+    return MARTS[name](tables, compat=compat)

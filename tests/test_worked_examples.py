@@ -157,3 +157,18 @@ def test_engagement_fog_jamming_mountain(spark):
 
 def test_engagement_without_earlier_status_is_dropped(spark):
     assert marts.engagement_analysis(engagement_tables(spark, BASE + timedelta(minutes=1))).count() == 0
+
+
+def test_compat_restores_original_behaviour(spark):
+    r = one(marts.threat_assessment(threat_tables(spark, speed=600, unit_pos=False), compat=True))
+    assert r.response_time_sec == 6e9
+    alerts = [{"id": f"a{i}", "detection_id": "d1", "threat_level": lvl, "created_at": BASE}
+              for i, lvl in enumerate(["low", "medium", "high", "critical"])]
+    got = {r.threat_level for r in marts.alerts_with_commands(alert_tables(spark, alerts), compat=True).collect()}
+    assert got == {"low", "medium", "high"}
+    r = one(marts.alerts_with_commands(alert_tables(
+        spark, [{"id": "a1", "detection_id": "d1", "threat_level": "high", "created_at": BASE}]), compat=True))
+    assert r.event_time is None
+    assert one(marts.logistics_readiness(logistics_tables(spark), compat=True)).event_time is None
+    r = one(marts.engagement_analysis(engagement_tables(spark, EARLY), compat=True))
+    assert (r.adjusted_hit_probability, r.impact_factor) == (Decimal("0.72"), Decimal("0.64"))
