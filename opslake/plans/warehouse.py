@@ -14,6 +14,7 @@ from opslake import specs
 from opslake.plans import marts
 from opslake.plans.cdc import feed
 from opslake.plans.gold import current_tables
+from opslake.operators.temporal import latest_per_key
 from opslake.plans.silver import silver_split, write_silver
 from opslake.session import checkpoint_root, work_path
 from opslake.sources import lake, loader
@@ -45,22 +46,83 @@ def alerts_warehouse_rows(cur) -> DataFrame:
                       "target_id", "message", "status", "classification", F.col("event_time").alias("timestamp"))
 
 
-def warehouse_engagement_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Engagement mart in warehouse shape, written in monthly partitions sorted for regional reads."""
-    out = out or work_path(spark, "warehouse", "engagement_analysis")
-    cur = current_tables(spark, root, sorted(set(marts.MART_INPUTS["engagement_analysis"]) | {"units"}))
-    rows = engagement_warehouse_rows(cur)
-    lake.write_clustered(rows, out, "timestamp", ["region_id", "engagement_id", "timestamp"])
+def strength_warehouse_rows(cur) -> DataFrame:
+    """effective_unit_strength in warehouse shape: the winning status, unit classification, ``timestamp``."""
+    eus = marts.build_mart("effective_unit_strength", cur)
+    status = latest_per_key(cur["unit_status_updates"].select("id", "unit_id", "region_id", "status", "event_time"),
+                            ["unit_id", "region_id"]).select("unit_id", "region_id", "status")
+    units = cur["units"].select(F.col("id").alias("unit_id"), "classification")
+    out = eus.join(status, ["unit_id", "region_id"], "left").join(units, "unit_id", "left")
+    return out.select("unit_id", "region_id", "weapon_id", "terrain_factor", "effective_range_km",
+                      "adjusted_hit_probability", "attacking_strength", "status", "classification",
+                      F.col("event_time").alias("timestamp"))
+
+
+def threat_warehouse_rows(cur) -> DataFrame:
+    """threat_assessment in warehouse shape: the winning detection, target classification, no distance."""
+    ta = marts.build_mart("threat_assessment", cur)
+    det = latest_per_key(cur["detections"].select("id", "target_id", "region_id", "event_time"),
+                         ["target_id", "region_id"]).select("target_id", "region_id", F.col("id").alias("detection_id"))
+    targets = cur["targets"].select(F.col("id").alias("target_id"), "classification")
+    out = ta.join(det, ["target_id", "region_id"], "left").join(targets, "target_id", "left")
+    return out.select("target_id", "region_id", "detection_id", "iff_status", "adjusted_confidence",
+                      "predicted_threat", "response_time_sec", "classification", F.col("event_time").alias("timestamp"))
+
+
+def logistics_warehouse_rows(cur) -> DataFrame:
+    """logistics_readiness in warehouse shape: no supply level, the flag as a decimal, unit classification."""
+    lr = marts.build_mart("logistics_readiness", cur)
+    units = cur["units"].select(F.col("id").alias("unit_id"), "classification")
+    out = lr.join(units, "unit_id", "left")
+    return out.select("unit_id", "region_id", "projected_supply",
+                      F.col("resupply_feasibility").cast("decimal(19,4)").alias("resupply_feasibility"),
+                      "classification", F.col("event_time").alias("timestamp"))
+
+
+WAREHOUSE_SHAPES = {
+    "effective_unit_strength": (strength_warehouse_rows, ["units", "unit_status_updates"],
+                                ["region_id", "unit_id", "timestamp"]),
+    "threat_assessment": (threat_warehouse_rows, ["targets", "detections"], ["region_id", "target_id", "timestamp"]),
+    "alerts_with_commands": (alerts_warehouse_rows, ["alerts", "detections", "targets"],
+                             ["region_id", "alert_id", "timestamp"]),
+    "logistics_readiness": (logistics_warehouse_rows, ["units"], ["region_id", "unit_id", "timestamp"]),
+    "engagement_analysis": (engagement_warehouse_rows, ["units"], ["region_id", "engagement_id", "timestamp"]),
+}
+
+
+def warehouse_job(spark: SparkSession, root: str, mart: str, out: str | None = None) -> DataFrame:
+    """A mart in warehouse shape, written in monthly partitions sorted for regional reads, read back."""
+    rows_of, extra, sort_cols = WAREHOUSE_SHAPES[mart]
+    out = out or work_path(spark, "warehouse", mart)
+    cur = current_tables(spark, root, sorted(set(marts.MART_INPUTS[mart]) | set(extra)))
+    rows = rows_of(cur)
+    lake.write_clustered(rows, out, "timestamp", sort_cols)
     return lake.read_clustered(spark, out).select(*rows.columns)
 
 
-def warehouse_alerts_with_commands(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def warehouse_effective_unit_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Unit strength mart in warehouse shape with the status and classification of each unit."""
+    return warehouse_job(spark, root, "effective_unit_strength")
+
+
+def warehouse_threat_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """Threat mart in warehouse shape with the winning detection and the target's classification."""
+    return warehouse_job(spark, root, "threat_assessment")
+
+
+def warehouse_logistics_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Logistics mart in warehouse shape with the unit's classification."""
+    return warehouse_job(spark, root, "logistics_readiness")
+
+
+def warehouse_engagement_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement mart in warehouse shape, written in monthly partitions sorted for regional reads."""
+    return warehouse_job(spark, root, "engagement_analysis")
+
+
+def warehouse_alerts_with_commands(spark: SparkSession, root: str) -> DataFrame:
     """Alert mart in warehouse shape, written in monthly partitions sorted by region, alert and time."""
-    out = out or work_path(spark, "warehouse", "alerts_with_commands")
-    cur = current_tables(spark, root, sorted(set(marts.MART_INPUTS["alerts_with_commands"]) | {"targets"}))
-    rows = alerts_warehouse_rows(cur)
-    lake.write_clustered(rows, out, "timestamp", ["region_id", "alert_id", "timestamp"])
-    return lake.read_clustered(spark, out).select(*rows.columns)
+    return warehouse_job(spark, root, "alerts_with_commands")
 
 
 def register_lake_tables(spark: SparkSession, root: str, database: str = "bronze") -> DataFrame:
@@ -82,6 +144,8 @@ def layer_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     cur = current_tables(spark, root)
     written = []
     for t in specs.SOURCE_TABLES:
+        lake.write_layer(cur[t], f"{out}/bronze/{t}", "ingest_timestamp", ["domain", "target_domain"])
+        written.append(("bronze", t, f"{out}/bronze/{t}"))
         accepted, rejected = silver_split(cur, t)
         write_silver(spark, accepted, rejected, t, f"{out}/silver/{t}")
         written.append(("silver", t, f"{out}/silver/{t}/accepted"))
@@ -89,14 +153,11 @@ def layer_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     for name in marts.MARTS:
         path = f"{out}/marts/{name}"
         m = marts.build_mart(name, cur)
-        lake.write_clustered(m, path, "event_time", [*marts.MART_KEYS[name][:1], "event_time"])
+        lake.write_layer(m, path, "event_time", ["region_id"])
         written.append(("gold", name, path))
-    lake.write_clustered(engagement_warehouse_rows(cur), f"{out}/warehouse/engagement_analysis", "timestamp",
-                         ["region_id", "engagement_id", "timestamp"])
-    written.append(("warehouse", "engagement_analysis", f"{out}/warehouse/engagement_analysis"))
-    lake.write_clustered(alerts_warehouse_rows(cur), f"{out}/warehouse/alerts_with_commands", "timestamp",
-                         ["region_id", "alert_id", "timestamp"])
-    written.append(("warehouse", "alerts_with_commands", f"{out}/warehouse/alerts_with_commands"))
+    for name, (rows_of, _, sort_cols) in WAREHOUSE_SHAPES.items():
+        lake.write_clustered(rows_of(cur), f"{out}/warehouse/{name}", "timestamp", sort_cols)
+        written.append(("warehouse", name, f"{out}/warehouse/{name}"))
     parts = [spark.read.parquet(p).groupBy().count().select(F.lit(layer).alias("layer"),
                                                             F.lit(name).alias("table_name"),
                                                             F.col("count").alias("rows"))
