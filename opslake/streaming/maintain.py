@@ -8,9 +8,10 @@ work in ``foreachBatch`` with the same batch functions as the batch jobs:
 1. the batch's changes are merged into the previous current state
    (latest change per key, delete markers kept) and written as a new
    state version named by the batch id;
-2. the mart is recomputed from that state and diffed against the previous
-   version; changed rows are published as upserts keyed by the mart key,
-   removed keys as upserts with a NULL value;
+2. the mart rows the batch can affect are found through its drivers (see
+   ``incremental``), recomputed from the new state, and diffed against the
+   previous version; changed rows are published as upserts keyed by the
+   mart key, removed keys as upserts with a NULL value;
 3. a commit marker records the batch.
 
 Every output of batch N is written to paths named by N with overwrite, so a
@@ -35,7 +36,7 @@ from opslake.sources.changes import (
     decode_envelope,
     table_name,
 )
-from opslake.sources.lake import list_subfolders
+from opslake.streaming.incremental import DRIVER, MART_DRIVERS, ChangedRows, Restricted, affected_drivers
 from opslake.sources.upserts import mart_changes, write_upserts
 
 STATE_COLUMNS = ["source_table", "id", "offset", "partition", "op", "ts_ms", "ts", "image"]
@@ -115,17 +116,38 @@ class MartMaintenance:
         batch = batch.persist()
         count_invalid(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.root}/metrics/batch={batch_id:012d}")
-        cur = merge_state(spark, self.root, batch, batch_id, self.tables)
-        if cur is not None:
+        changes = applicable_changes(batch, self.tables).select(*STATE_COLUMNS)
+        if changes.isEmpty():
+            batch.unpersist()
+            return
+        prev = last_committed_before(spark, self.root, batch_id)
+        previous = CurrentTables(spark, state_path(self.root, prev)) if prev is not None else None
+        merged = changes if previous is None else previous.state.select(*STATE_COLUMNS).unionByName(changes)
+        latest_changes(merged).write.mode("overwrite").partitionBy("source_table").parquet(
+            state_path(self.root, batch_id))
+        cur = CurrentTables(spark, state_path(self.root, batch_id))
+        driver_col = MART_DRIVERS[self.mart][0]
+        if previous is None:
             marts.build_mart(self.mart, cur).write.mode("overwrite").parquet(self.mart_path(batch_id))
             new = spark.read.parquet(self.mart_path(batch_id))
-            prev = last_committed_before(spark, self.root, batch_id)
-            old = (spark.read.parquet(self.mart_path(prev)) if prev is not None
-                   else spark.createDataFrame([], new.schema))
-            msgs = write_upserts(mart_changes(old, new, self.key), self.key).select("key", "value")
-            msgs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-                f"{self.upserts_path()}/batch={batch_id:012d}")
-            mark_committed(spark, self.root, batch_id)
+            old_part, new_part = spark.createDataFrame([], new.schema), new
+        else:
+            drivers_path = f"{self.root}/drivers/batch={batch_id:012d}"
+            affected_drivers(self.mart, ChangedRows(changes, previous), cur).write.mode("overwrite").parquet(
+                drivers_path)
+            drivers = spark.read.parquet(drivers_path)
+            old = spark.read.parquet(self.mart_path(prev))
+            hit = old[driver_col] == drivers[DRIVER]
+            kept = old.join(drivers, hit, "left_anti")
+            recomputed = marts.build_mart(self.mart, Restricted(cur, self.mart, drivers))
+            kept.unionByName(recomputed).write.mode("overwrite").parquet(self.mart_path(batch_id))
+            new = spark.read.parquet(self.mart_path(batch_id))
+            old_part = old.join(drivers, hit, "left_semi")
+            new_part = new.join(drivers, new[driver_col] == drivers[DRIVER], "left_semi")
+        msgs = write_upserts(mart_changes(old_part, new_part, self.key), self.key).select("key", "value")
+        msgs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{self.upserts_path()}/batch={batch_id:012d}")
+        mark_committed(spark, self.root, batch_id)
         batch.unpersist()
 
     def published(self, spark: SparkSession) -> DataFrame:
