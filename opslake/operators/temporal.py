@@ -60,9 +60,20 @@ def _bucket(bucket_seconds: int) -> Column:
     return F.floor(F.col(_T) / F.lit(bucket_seconds * 1_000_000))
 
 
+def _prepare_left(left: DataFrame, left_key: str, left_time: str, direction: str, bucket_seconds: int,
+                  salt_buckets: int) -> DataFrame:
+    """Left rows with key, time and bucket; rows without a key or time get a salted bucket and no key."""
+    lt = left.withColumn(_K, F.col(left_key)).withColumn(_T, _time(left_time, direction))
+    ok = F.col(_K).isNotNull() & F.col(_T).isNotNull()
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))
+    return (lt.withColumn(_LB, ok)
+            .withColumn(_K, F.when(ok, F.col(_K)))
+            .withColumn(_B, F.when(ok, _bucket(bucket_seconds)).otherwise(salt)))
+
+
 def asof_join(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str, right_time: str,
               right_id: str, right_cols: dict[str, str], how: str = "left", direction: str = "backward",
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, salt_buckets: int = 1024) -> DataFrame:
     """Attach to each left row the right row of equal key with the greatest (time, id) at or before its time.
 
     ``direction="forward"`` instead takes the earliest right row at or after
@@ -70,44 +81,38 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, left_time: str,
     maps output names to right column names; the winning row is carried as one
     struct, so a NULL field stays NULL instead of inheriting an older value.
     ``how="inner"`` drops left rows without a match.
+
+    The left input is read once: its rows meet the right rows in one
+    shuffle on (key, bucket); the newest right row of earlier buckets is
+    joined on afterwards from a table with one row per (key, bucket).
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
     out_names = list(right_cols)
     lcols = left.columns
-    lt = left.withColumn(_K, F.col(left_key)).withColumn(_T, _time(left_time, direction))
-    ok = F.col(_K).isNotNull() & F.col(_T).isNotNull()
-    matchable = lt.where(ok).withColumn(_B, _bucket(bucket_seconds))
+    lt = _prepare_left(left, left_key, left_time, direction, bucket_seconds, salt_buckets)
     r = (right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
          .select(F.col(right_key).alias(_K), _time(right_time, direction).alias(_T), F.col(right_id).alias(_RID),
                  F.struct(*[F.col(c).alias(o) for o, c in right_cols.items()]).alias(_PAY))
          .withColumn(_B, _bucket(bucket_seconds)))
 
-    last_in_bucket = r.groupBy(_K, _B).agg(
-        F.max_by(F.struct(_T, _RID, _PAY), F.struct(_T, _RID)).alias(_LAST))
-    left_buckets = matchable.select(_K, _B).distinct().withColumn(_LB, F.lit(True))
-    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (left_buckets.join(last_in_bucket, [_K, _B], "full")
-             .withColumn(_SEED, F.last(_LAST, ignorenulls=True).over(before))
-             .where(F.col(_LB) & F.col(_SEED).isNotNull())
-             .select(_K, _B, F.col(f"{_SEED}.{_T}").alias(_T), F.col(f"{_SEED}.{_RID}").alias(_RID),
-                     F.col(f"{_SEED}.{_PAY}").alias(_PAY)))
-
-    rows = (matchable.withColumn(_ORD, F.lit(1))
-            .unionByName(r.withColumn(_ORD, F.lit(0)), allowMissingColumns=True)
-            .unionByName(seeds.withColumn(_ORD, F.lit(0)), allowMissingColumns=True))
+    rows = lt.withColumn(_ORD, F.lit(1)).unionByName(r.withColumn(_ORD, F.lit(0)), allowMissingColumns=True)
     running = (Window.partitionBy(_K, _B).orderBy(_T, _ORD, _RID)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (rows.withColumn(_M, F.last(_PAY, ignorenulls=True).over(running))
-               .where(F.col(_ORD) == 1))
+    lefts = rows.withColumn(_M, F.last(_PAY, ignorenulls=True).over(running)).where(F.col(_ORD) == 1)
+
+    need = lefts.where(F.col(_LB) & F.col(_M).isNull()).select(_K, _B).distinct().withColumn(_SEED, F.lit(True))
+    last_in_bucket = r.groupBy(_K, _B).agg(F.max_by(F.struct(_T, _RID, _PAY), F.struct(_T, _RID)).alias(_LAST))
+    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (need.join(last_in_bucket, [_K, _B], "full")
+             .withColumn("__carry", F.last(_LAST, ignorenulls=True).over(before))
+             .where(F.col(_SEED) & F.col("__carry").isNotNull())
+             .select(_K, _B, F.col(f"__carry.{_PAY}").alias("__seed_pay")))
+    matched = (lefts.join(seeds, [_K, _B], "left")
+               .withColumn(_M, F.coalesce(F.col(_M), F.col("__seed_pay"))))
     if how == "inner":
         matched = matched.where(F.col(_M).isNotNull())
-    matched = matched.select(*lcols, *[F.col(f"{_M}.{o}").alias(o) for o in out_names])
-    if how == "inner":
-        return matched
-    pay_type = r.schema[_PAY].dataType
-    unmatched = lt.where(~ok).select(*lcols, *[F.lit(None).cast(pay_type[o].dataType).alias(o) for o in out_names])
-    return matched.unionByName(unmatched)
+    return matched.select(*lcols, *[F.col(f"{_M}.{o}").alias(o) for o in out_names])
 
 
 def nearest_join(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str, right_time: str,
@@ -139,32 +144,30 @@ def nearest_join(left: DataFrame, right: DataFrame, left_key: str, left_time: st
 
 
 def prior_count(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str, right_time: str,
-                out_col: str = "matches", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                out_col: str = "matches", bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                salt_buckets: int = 1024) -> DataFrame:
     """Count, for each left row, the right rows of equal key at or before its time.
 
     This is what an unbounded ``r.t <= l.t`` join would fan out to, computed
     without building the pairs. Left rows with a NULL key or time count 0.
     """
     lcols = left.columns
-    lt = left.withColumn(_K, F.col(left_key)).withColumn(_T, _time(left_time, "backward"))
-    ok = F.col(_K).isNotNull() & F.col(_T).isNotNull()
-    matchable = lt.where(ok).withColumn(_B, _bucket(bucket_seconds))
+    lt = _prepare_left(left, left_key, left_time, "backward", bucket_seconds, salt_buckets)
     r = (right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
          .select(F.col(right_key).alias(_K), _time(right_time, "backward").alias(_T))
          .withColumn(_B, _bucket(bucket_seconds))
          .groupBy(_K, _B, _T).agg(F.count("*").alias("__n")))
-    per_bucket = r.groupBy(_K, _B).agg(F.sum("__n").alias("__bn"))
-    left_buckets = matchable.select(_K, _B).distinct().withColumn(_LB, F.lit(True))
-    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (left_buckets.join(per_bucket, [_K, _B], "full")
-             .withColumn(_SEED, F.coalesce(F.sum("__bn").over(before), F.lit(0)))
-             .where(F.col(_LB)).select(_K, _B, _SEED))
-    rows = (matchable.withColumn(_ORD, F.lit(1)).withColumn("__n", F.lit(0).cast("bigint"))
+    rows = (lt.withColumn(_ORD, F.lit(1)).withColumn("__n", F.lit(0).cast("bigint"))
             .unionByName(r.withColumn(_ORD, F.lit(0)), allowMissingColumns=True))
     running = (Window.partitionBy(_K, _B).orderBy(_T, _ORD)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = (rows.withColumn("__run", F.sum("__n").over(running)).where(F.col(_ORD) == 1)
-               .join(seeds, [_K, _B], "left")
-               .select(*lcols, (F.col("__run") + F.coalesce(F.col(_SEED), F.lit(0))).cast("bigint").alias(out_col)))
-    zero = lt.where(~ok).select(*lcols, F.lit(0).cast("bigint").alias(out_col))
-    return counted.unionByName(zero)
+    lefts = rows.withColumn("__run", F.sum("__n").over(running)).where(F.col(_ORD) == 1)
+    need = lefts.where(F.col(_LB)).select(_K, _B).distinct().withColumn(_SEED, F.lit(True))
+    per_bucket = r.groupBy(_K, _B).agg(F.sum("__n").alias("__bn"))
+    before = Window.partitionBy(_K).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (need.join(per_bucket, [_K, _B], "full")
+             .withColumn("__carry", F.coalesce(F.sum("__bn").over(before), F.lit(0)))
+             .where(F.col(_SEED)).select(_K, _B, "__carry"))
+    counted = lefts.join(seeds, [_K, _B], "left")
+    total = F.when(F.col(_LB), F.col("__run") + F.coalesce(F.col("__carry"), F.lit(0))).otherwise(F.lit(0))
+    return counted.select(*lcols, total.cast("bigint").alias(out_col))

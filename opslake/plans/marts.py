@@ -16,7 +16,7 @@ Rules shared by the marts:
 * decimals stay exact and are rounded half up to 4 places once, at the end;
 * labels compare as stored (no trimming or case folding).
 
-``compat=True`` reproduces the original streaming SQL where it differs:
+``compat=True`` gives the legacy streaming semantics where they differ:
 severity compared as text (``threat_level >= 'high'`` keeps high, low and
 medium and loses critical), GREATEST that is NULL when any input is NULL,
 jamming matched by comparing a sensor id with the attacker's unit id (so it
@@ -47,6 +47,7 @@ from opslake.functions import (
 from opslake.functions.scalar import UNKNOWN_DISTANCE
 from opslake.operators.relational import filter_min_level
 from opslake.operators.temporal import asof_join, latest_lookup, latest_per_key
+from opslake.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -95,6 +96,17 @@ WEATHER_COLS = {"w_type": "type", "w_intensity": "intensity", "w_wind": "wind_sp
                 "w_precip": "precipitation_mm", "w_time": "event_time"}
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialize a step in the shared checkpoint folder so later steps reuse it instead of recomputing it.
+
+    Chained as-of joins read their left input more than once; cutting the
+    lineage between them keeps each step computed once and survives lost
+    executors, since the checkpoint lives on shared storage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _weather(tables: Tables) -> DataFrame:
     return tables["weather_events"].select("id", "region_id", "type", "intensity", "wind_speed_kmh",
                                            "precipitation_mm", "event_time")
@@ -184,8 +196,8 @@ def threat_assessment(tables: Tables, compat: bool = False) -> DataFrame:
     sensors = tables["sensors"].select(F.col("id").alias("sensor_id"), F.col("unit_id").alias("s_unit"))
     d = det.join(targets, "target_id").join(sensors, "sensor_id", "left")
     d = latest_lookup(d, tables["unit_status_updates"], "s_unit", "unit_id", {"u_lat": "lat", "u_lon": "lon"})
-    d = asof_join(d, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id",
-                  {"w_type": "type", "w_intensity": "intensity"})
+    d = _cut(asof_join(d, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id",
+                       {"w_type": "type", "w_intensity": "intensity"}))
     jam = tables["cyber_ew_events"].select("id", "target_sensor_id", "effect", "event_time")
     d = asof_join(d, jam, "sensor_id", "event_time", "target_sensor_id", "event_time", "id", {"j_effect": "effect"})
     intensity = narrow(fill_missing("w_intensity"))
@@ -209,7 +221,7 @@ def threat_assessment(tables: Tables, compat: bool = False) -> DataFrame:
 
 
 def _sentinel_travel_time(dist, speed):
-    """The original draft's response time: the 1e9 sentinel itself divided by speed; 1e9 at zero speed."""
+    """Legacy response time: the 1e9 sentinel itself divided by speed; 1e9 at zero speed."""
     speed = speed.cast("double")
     value = (F.coalesce(dist, F.lit(UNKNOWN_DISTANCE)) / speed * 3600.0).try_cast("decimal(38,4)").cast("double")
     return F.when(flag(speed > 0), value).otherwise(F.lit(UNKNOWN_DISTANCE))
@@ -262,12 +274,12 @@ def engagement_analysis(tables: Tables, with_conditions: bool = False, compat: b
     region_ids = tables["regions"].select(F.col("id").alias("region_id"))
     status = tables["unit_status_updates"].select("id", "unit_id", "region_id", "event_time").join(
         region_ids, "region_id", "left_semi")
-    e = asof_join(e, status, "attacker_id", "event_time", "unit_id", "event_time", "id", {"region_id": "region_id"},
-                  how="inner")
+    e = _cut(asof_join(e, status, "attacker_id", "event_time", "unit_id", "event_time", "id",
+                       {"region_id": "region_id"}, how="inner"))
     regions = tables["regions"].select(F.col("id").alias("region_id"), "terrain_type")
     e = e.join(regions, "region_id", "left")
-    e = asof_join(e, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id",
-                  {"w_type": "type", "w_intensity": "intensity"})
+    e = _cut(asof_join(e, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id",
+                       {"w_type": "type", "w_intensity": "intensity"}))
     if compat:
         jam = tables["cyber_ew_events"].select("id", F.col("target_sensor_id").alias("jam_unit"), "effect",
                                                "event_time")

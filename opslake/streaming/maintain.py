@@ -8,7 +8,7 @@ work in ``foreachBatch`` with the same batch functions as the batch jobs:
 1. the batch's changes are merged into the previous current state
    (latest change per key, delete markers kept) and written as a new
    state version named by the batch id;
-2. the mart rows the batch can affect are found through its drivers (see
+2. the mart rows the batch can affect are found through its anchors (see
    ``incremental``), recomputed from the new state, and diffed against the
    previous version; changed rows are published as upserts keyed by the
    mart key, removed keys as upserts with a NULL value;
@@ -36,7 +36,7 @@ from opslake.sources.changes import (
     decode_envelope,
     table_name,
 )
-from opslake.streaming.incremental import DRIVER, MART_DRIVERS, ChangedRows, Restricted, affected_drivers
+from opslake.streaming.incremental import ANCHOR, MART_ANCHORS, ChangedRows, Restricted, affected_anchors
 from opslake.sources.upserts import mart_changes, write_upserts
 
 STATE_COLUMNS = ["source_table", "id", "offset", "partition", "op", "ts_ms", "ts", "image"]
@@ -126,24 +126,24 @@ class MartMaintenance:
         latest_changes(merged).write.mode("overwrite").partitionBy("source_table").parquet(
             state_path(self.root, batch_id))
         cur = CurrentTables(spark, state_path(self.root, batch_id))
-        driver_col = MART_DRIVERS[self.mart][0]
+        anchor_col = MART_ANCHORS[self.mart][0]
         if previous is None:
             marts.build_mart(self.mart, cur).write.mode("overwrite").parquet(self.mart_path(batch_id))
             new = spark.read.parquet(self.mart_path(batch_id))
             old_part, new_part = spark.createDataFrame([], new.schema), new
         else:
-            drivers_path = f"{self.root}/drivers/batch={batch_id:012d}"
-            affected_drivers(self.mart, ChangedRows(changes, previous), cur).write.mode("overwrite").parquet(
-                drivers_path)
-            drivers = spark.read.parquet(drivers_path)
+            anchors_path = f"{self.root}/anchors/batch={batch_id:012d}"
+            affected_anchors(self.mart, ChangedRows(changes, previous), cur).write.mode("overwrite").parquet(
+                anchors_path)
+            anchors = spark.read.parquet(anchors_path)
             old = spark.read.parquet(self.mart_path(prev))
-            hit = old[driver_col] == drivers[DRIVER]
-            kept = old.join(drivers, hit, "left_anti")
-            recomputed = marts.build_mart(self.mart, Restricted(cur, self.mart, drivers))
+            hit = old[anchor_col] == anchors[ANCHOR]
+            kept = old.join(anchors, hit, "left_anti")
+            recomputed = marts.build_mart(self.mart, Restricted(cur, self.mart, anchors))
             kept.unionByName(recomputed).write.mode("overwrite").parquet(self.mart_path(batch_id))
             new = spark.read.parquet(self.mart_path(batch_id))
-            old_part = old.join(drivers, hit, "left_semi")
-            new_part = new.join(drivers, new[driver_col] == drivers[DRIVER], "left_semi")
+            old_part = old.join(anchors, hit, "left_semi")
+            new_part = new.join(anchors, new[anchor_col] == anchors[ANCHOR], "left_semi")
         msgs = write_upserts(mart_changes(old_part, new_part, self.key), self.key).select("key", "value")
         msgs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{self.upserts_path()}/batch={batch_id:012d}")

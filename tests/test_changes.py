@@ -24,12 +24,12 @@ def test_current_state_deletes_reinserts_and_offset_order(spark):
     rows = [
         msg("units", 0, "c", after=u("a", "A1")),
         msg("units", 1, "u", before=u("a", "A1"), after=u("a", "A2")),
-        msg("units", 1, "u", before=u("a", "A1"), after=u("a", "A2")),  # a repeated copy of one message
+        msg("units", 1, "u", before=u("a", "A1"), after=u("a", "A2")),  # a repeated copy of one message, made up for the test
         msg("units", 2, "d", before=u("b", "B")),
         msg("units", 3, "c", after=u("b", "B2")),
         msg("units", 4, "c", after=u("c", "C")),
         msg("units", 5, "d", before=u("c", "C")),
-        ("opsdb.raw.units", 0, 6, '{"id":"z"}', '{"before":null,"after":{"id":"z"', BASE),  # cut-short value
+        ("opsdb.raw.units", 0, 6, '{"id":"z"}', '{"before":null,"after":{"id":"z"', BASE),  # cut-short value, made up for the test
     ]
     feed = spark.createDataFrame(rows, SCHEMA)
     cur = CurrentTables.from_messages(spark, feed, ["units"])

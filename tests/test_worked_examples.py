@@ -159,7 +159,7 @@ def test_engagement_without_earlier_status_is_dropped(spark):
     assert marts.engagement_analysis(engagement_tables(spark, BASE + timedelta(minutes=1))).count() == 0
 
 
-def test_compat_restores_original_behaviour(spark):
+def test_compat_gives_legacy_semantics(spark):
     r = one(marts.threat_assessment(threat_tables(spark, speed=600, unit_pos=False), compat=True))
     assert r.response_time_sec == 6e9
     alerts = [{"id": f"a{i}", "detection_id": "d1", "threat_level": lvl, "created_at": BASE}
