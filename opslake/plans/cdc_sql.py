@@ -86,3 +86,11 @@ FROM (
   SELECT value, row_number() OVER (PARTITION BY json_extract_string(key, '$.alert_id') ORDER BY "offset" DESC) AS rn
   FROM mart_upserts WHERE topic = 'gold.alerts_with_commands')
 WHERE rn = 1 AND value IS NOT NULL"""
+
+MART_HISTORY_RETENTION_SQL = """
+SELECT mart, partition, "offset", key, event_timestamp FROM (
+  SELECT regexp_replace(topic, '^gold\\.', '') AS mart, partition, "offset", key,
+         epoch_ms(TRY_CAST(json_extract_string(value, '$.event_time') AS TIMESTAMPTZ)) AS event_timestamp
+  FROM (SELECT DISTINCT topic, partition, "offset", key, value FROM mart_upserts
+        WHERE value IS NOT NULL AND json_valid(value) AND topic LIKE 'gold.%'))
+WHERE event_timestamp >= epoch_ms(TIMESTAMPTZ '2026-07-10 00:00:00+00') - CAST(30 AS BIGINT) * 86400000"""

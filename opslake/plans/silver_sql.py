@@ -188,3 +188,21 @@ SELECT id, detection_id, status, threat_level, created_at, ingest_timestamp FROM
           WHERE json_extract_string(value, '$.op') IN ('c', 'r', 'u')))
   WHERE id IS NOT NULL)
 WHERE rn = 1"""
+
+ROE_RULE_LIST_SQL = with_current(["roe_updates"], """
+, parsed AS (
+  SELECT id, event_time,
+         coalesce(json_valid(rules) AND json_type(rules) = 'ARRAY'
+                  AND list_bool_and(list_transform(CAST(json_extract(rules, '$[*]') AS JSON[]),
+                                                   lambda x: json_type(x) = 'VARCHAR')) IS NOT FALSE, false) AS valid,
+         CASE WHEN json_valid(rules) AND json_type(rules) = 'ARRAY'
+              THEN CAST(json_extract_string(rules, '$[*]') AS VARCHAR[]) END AS names
+  FROM cur_roe_updates
+)
+SELECT id, CAST(pos AS INTEGER) AS position, lower(trim(name)) AS rule, true AS valid,
+       lower(trim(name)) IN ('no_collateral', 'restrict_airspace', 'engage_foe_only', 'minimize_civilian_risk') AS known,
+       event_time
+FROM (SELECT id, event_time, unnest(names) AS name, generate_subscripts(names, 1) AS pos
+      FROM parsed WHERE valid AND len(names) > 0)
+UNION ALL
+SELECT id, 0, NULL, valid, false, event_time FROM parsed WHERE NOT valid OR len(names) = 0""")

@@ -190,11 +190,13 @@ class BronzeMirror:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        touched = {r.source_table for r in applicable_changes(batch, specs.SOURCE_TABLES)
+                   .select("source_table").distinct().collect()}
         cur = merge_state(spark, self.root, batch, batch_id, specs.SOURCE_TABLES)
         if cur is None:
             return
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(self.target_file_bytes))
-        for table in specs.SOURCE_TABLES:
+        for table in sorted(touched):
             rows = cur[table].hint("rebalance")
             if self.database:
                 rows.write.mode("overwrite").insertInto(f"`{self.database}`.`{table}_iceberg`", overwrite=True)

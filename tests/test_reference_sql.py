@@ -2,7 +2,7 @@
 
 import pytest
 
-from opslake.plans import cdc, cdc_sql, lookups, lookups_sql, serving, serving_sql, silver, silver_sql
+from opslake.plans import cdc, cdc_sql, lookups, lookups_sql, serving, serving_sql, silver, silver_sql, warehouse
 from tests.support import assert_same, duck
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (serving.priority_alerts, serving_sql.PRIORITY_ALERTS_SQL),
     (serving.regional_commanders, serving_sql.REGIONAL_COMMANDERS_SQL),
     (serving.resupply_outlook, serving_sql.RESUPPLY_OUTLOOK_SQL),
+    (warehouse.mart_history_retention, cdc_sql.MART_HISTORY_RETENTION_SQL),
+    (silver.roe_rule_list, silver_sql.ROE_RULE_LIST_SQL),
 ]
 
 
