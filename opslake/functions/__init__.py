@@ -7,6 +7,7 @@ from opslake.functions.scalar import (
     flag,
     haversine_km,
     indicator,
+    json_field,
     latest_time,
     lookup_factor,
     month_key,
@@ -25,6 +26,7 @@ __all__ = [
     "flag",
     "haversine_km",
     "indicator",
+    "json_field",
     "latest_time",
     "lookup_factor",
     "month_key",

@@ -115,3 +115,13 @@ def travel_time_sec(distance_km: Column, speed_kmh: Column) -> Column:
     speed = speed_kmh.cast("double")
     ok = (speed > 0) & distance_km.isNotNull()
     return F.when(flag(ok), distance_km / speed * 3600.0).otherwise(F.lit(UNKNOWN_DISTANCE))
+
+
+def json_field(col: Column | str, path: str, typ: str = "string") -> Column:
+    """One field of a JSON text by JSONPath (``$.a.b``), coerced to ``typ``; NULL if absent or not castable.
+
+    For many fields of one document, parse once with ``from_json`` instead.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    value = F.get_json_object(c, path)
+    return value if typ == "string" else value.try_cast(typ)

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from opslake import specs
 
 
+def conform_schema(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
+    """Select, rename and cast to a declared schema: undeclared columns are dropped, missing ones are NULL."""
+    renames = renames or {}
+    source = {renames.get(c, c): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        if field.name in source:
+            cols.append(F.col(source[field.name]).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def inner_enrich(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
     """Chained inner equi-joins: each ``(dim, fact_col, dim_col)`` must match."""
     out = fact

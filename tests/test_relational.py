@@ -39,3 +39,21 @@ def test_mask_by_role(spark):
     df = spark.createDataFrame([("x", "commander"), ("y", "analyst"), ("z", None)], "a string, role string")
     got = {r.a0 for r in df.select(rel.mask_by_role(F.col("a"), F.col("role")).alias("a0")).collect()}
     assert got == {"x", None}
+
+
+def test_conform_schema_and_json_field(spark):
+    from pyspark.sql import types as T
+
+    from opslake.functions import json_field
+
+    df = spark.createDataFrame([("1.5000", "x", "drop me", '{"a": {"b": "2026-06-01T00:00:00Z"}, "n": "7"}')],
+                               "v string, name string, extra string, doc string")
+    schema = T.StructType([T.StructField("value", T.DecimalType(19, 4)), T.StructField("name", T.StringType()),
+                           T.StructField("missing", T.IntegerType())])
+    out = rel.conform_schema(df, schema, {"v": "value"})
+    assert out.columns == ["value", "name", "missing"]
+    r = out.first()
+    assert (str(r.value), r.name, r.missing) == ("1.5000", "x", None)
+    j = df.select(json_field("doc", "$.a.b", "timestamp").alias("t"), json_field("doc", "$.n", "int").alias("n"),
+                  json_field("doc", "$.zz").alias("z")).first()
+    assert (j.t.year, j.n, j.z) == (2026, 7, None)
