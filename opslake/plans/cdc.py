@@ -103,14 +103,22 @@ def current_commands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_upsert_diff(spark: SparkSession, root: str, cutoff: str = DIFF_CUTOFF,
-                     mart: str = "logistics_readiness") -> DataFrame:
-    """Upserts and deletes that bring a mart from its state at ``cutoff`` to its current state."""
+                     mart: str = "logistics_readiness", out: str | None = None) -> DataFrame:
+    """Upserts and deletes that bring a mart from its state at ``cutoff`` to its current state.
+
+    The messages (``key`` JSON of the mart key, ``value`` JSON of the row or
+    NULL for a removed key) are published to the mart's topic folder
+    ``<out>/gold.<mart>`` and read back.
+    """
+    out = out or work_path(spark, "published")
     inputs = marts.MART_INPUTS[mart]
     old = marts.build_mart(mart, _state_at(spark, root, cutoff, inputs))
     new = marts.build_mart(mart, _state_at(spark, root, None, inputs))
     key = marts.MART_KEYS[mart]
     msgs = upserts.write_upserts(upserts.mart_changes(old, new, key), key)
-    return msgs.select(*key, "value")
+    topic = f"{out}/gold.{mart}"
+    msgs.select(*key, "key", "value").write.mode("overwrite").parquet(topic)
+    return spark.read.parquet(topic).select(*key, "value")
 
 
 LOGISTICS_VALUE = T.StructType([
