@@ -10,14 +10,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslake.operators.changelog import CurrentTables
 from opslake.plans import marts
-from opslake.session import use_utc
+from opslake.session import table_path, use_utc
 from opslake.sources.changes import read_table
 
 
+_STATE: dict[tuple[str, str], tuple[tuple, str]] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path`` (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ()
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def current_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> CurrentTables:
-    """Current source tables from the change feed in ``root``."""
+    """Current source tables from the change feed in ``root``.
+
+    The state of all 15 tables is built in one pass over the change log and
+    reused by later jobs of the same application while the feed's files are
+    unchanged, as a bronze layer is built once and read many times.
+    ``tables`` names the tables the caller needs; all are built.
+    """
     use_utc(spark)
-    return CurrentTables.from_messages(spark, read_table(spark, root, "change_events"), tables)
+    feed_path = table_path(root, "change_events")
+    key = (spark.sparkContext.applicationId, feed_path)
+    fingerprint = _fingerprint(spark, feed_path)
+    hit = _STATE.get(key)
+    if hit is not None and hit[0] == fingerprint and _exists(spark, hit[1]):
+        return CurrentTables(spark, hit[1])
+    cur = CurrentTables.from_messages(spark, read_table(spark, root, "change_events"))
+    _STATE[key] = (fingerprint, cur.path)
+    return cur
 
 
 def mart_job(spark: SparkSession, root: str, name: str) -> DataFrame:

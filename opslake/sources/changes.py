@@ -94,7 +94,11 @@ def applicable_changes(messages: DataFrame, tables: list[str] | None = None) ->
 
     Columns: source_table, id, partition, offset, op, ts_ms, ts, image (JSON text).
     """
-    decoded = decode_envelope(capture_messages(messages, tables))
+    return changes_from_decoded(decode_envelope(capture_messages(messages, tables)))
+
+
+def changes_from_decoded(decoded: DataFrame) -> DataFrame:
+    """``applicable_changes`` for messages already passed through ``decode_envelope``."""
     return (
         decoded.where(F.col("valid_json") & F.col("env.op").isin(VALID_OPS))
         .select(

@@ -33,6 +33,7 @@ from opslake.plans import marts
 from opslake.sources.changes import (
     applicable_changes,
     capture_messages,
+    changes_from_decoded,
     decode_envelope,
     table_name,
 )
@@ -113,12 +114,16 @@ class MartMaintenance:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        count_invalid(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.root}/metrics/batch={batch_id:012d}")
-        changes = applicable_changes(batch, self.tables).select(*STATE_COLUMNS)
+        decoded = decode_envelope(capture_messages(batch)).persist()
+        (decoded.groupBy().agg(F.count("*").alias("messages"),
+                               F.count(F.when(~F.col("valid_json"), True)).alias("invalid_json"))
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .parquet(f"{self.root}/metrics/batch={batch_id:012d}"))
+        wanted = decoded.where(F.col("topic").isin([specs.topic_of(t) for t in self.tables]))
+        changes = changes_from_decoded(wanted).select(*STATE_COLUMNS).persist()
         if changes.isEmpty():
-            batch.unpersist()
+            changes.unpersist()
+            decoded.unpersist()
             return
         prev = last_committed_before(spark, self.root, batch_id)
         previous = CurrentTables(spark, state_path(self.root, prev)) if prev is not None else None
@@ -148,7 +153,8 @@ class MartMaintenance:
         msgs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{self.upserts_path()}/batch={batch_id:012d}")
         mark_committed(spark, self.root, batch_id)
-        batch.unpersist()
+        changes.unpersist()
+        decoded.unpersist()
 
     def published(self, spark: SparkSession) -> DataFrame:
         """Every upsert message published so far: key, value (NULL deletes) and batch_id."""
