@@ -56,3 +56,40 @@ SELECT region_id, count(*) AS units, count(*) FILTER (WHERE resupply_feasibility
 FROM ({gold_sql.LOGISTICS_READINESS_SQL}) m
 WHERE region_id IN {_REGION}
 GROUP BY region_id""")
+
+TOP_STRENGTH_PER_REGION_SQL = f"""
+SELECT region_id, CAST(rank AS INTEGER) AS rank, unit_id, weapon_id, attacking_strength FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_id ORDER BY attacking_strength DESC,
+                               event_time DESC NULLS LAST, unit_id, weapon_id) AS rank
+  FROM ({gold_sql.EFFECTIVE_UNIT_STRENGTH_SQL}) WHERE attacking_strength IS NOT NULL)
+WHERE rank <= 3"""
+
+TARGET_MIN_DISTANCE_SQL = f"""
+SELECT target_id, min(distance_km) AS min_distance_km, count(*) AS regions
+FROM ({gold_sql.THREAT_ASSESSMENT_SQL}) GROUP BY target_id"""
+
+_ENGAGEMENT_CONDITIONS_SQL = gold_sql.ENGAGEMENT_ANALYSIS_SQL.replace(
+    "date_trunc('millisecond', event_time) AS event_time\nFROM calc",
+    "date_trunc('millisecond', event_time) AS event_time, fog, jammed,\n"
+    "       coalesce(terrain_type = 'mountain', false) AS mountain\nFROM calc")
+
+MISS_BREAKDOWN_SQL = with_current(["regions"], f"""
+SELECT fog, jammed, mountain, count(*) AS engagements, count(*) FILTER (WHERE result = 'missed') AS missed,
+       CAST(count(*) FILTER (WHERE result = 'missed') AS DOUBLE) / count(*) AS miss_rate
+FROM ({_ENGAGEMENT_CONDITIONS_SQL}) m
+WHERE m.region_id IN {_REGION}
+GROUP BY fog, jammed, mountain""")
+
+WAREHOUSE_ENGAGEMENT_ANALYSIS_SQL = with_current(["units"], f"""
+SELECT m.engagement_id, m.attacker_id, m.target_id, m.weapon_id, m.region_id, m.result,
+       m.adjusted_hit_probability, m.impact_factor, u.classification, m.event_time AS timestamp,
+       CAST(year(m.event_time) * 100 + month(m.event_time) AS INTEGER) AS month
+FROM ({gold_sql.ENGAGEMENT_ANALYSIS_SQL}) m LEFT JOIN cur_units u ON u.id = m.attacker_id""")
+
+WAREHOUSE_ALERTS_WITH_COMMANDS_SQL = with_current(["alerts", "detections", "targets"], f"""
+SELECT m.alert_id, m.detection_id, m.region_id, m.threat_level, m.command_id, m.action, m.user_id,
+       d.target_id, a.msg AS message, a.status, t.classification, m.event_time AS timestamp
+FROM ({gold_sql.ALERTS_WITH_COMMANDS_SQL}) m
+LEFT JOIN cur_alerts a ON a.id = m.alert_id
+LEFT JOIN cur_detections d ON d.id = m.detection_id
+LEFT JOIN cur_targets t ON t.id = d.target_id""")

@@ -56,6 +56,11 @@ CASES = [
     (serving.resupply_outlook, serving_sql.RESUPPLY_OUTLOOK_SQL),
     (warehouse.mart_history_retention, cdc_sql.MART_HISTORY_RETENTION_SQL),
     (silver.roe_rule_list, silver_sql.ROE_RULE_LIST_SQL),
+    (lookups.top_strength_per_region, serving_sql.TOP_STRENGTH_PER_REGION_SQL),
+    (lookups.target_min_distance, serving_sql.TARGET_MIN_DISTANCE_SQL),
+    (serving.miss_breakdown, serving_sql.MISS_BREAKDOWN_SQL),
+    (warehouse.warehouse_engagement_analysis, serving_sql.WAREHOUSE_ENGAGEMENT_ANALYSIS_SQL),
+    (warehouse.warehouse_alerts_with_commands, serving_sql.WAREHOUSE_ALERTS_WITH_COMMANDS_SQL),
 ]
 
 
