@@ -57,3 +57,14 @@ def test_register_tables_is_idempotent(spark):
     assert first == second and len(first) == len(SOURCE_TABLES)
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES lake_test.units_iceberg").collect()}
     assert props["primary_key"] == "id"
+
+
+def test_month_filter_prunes_partitions(spark):
+    root = tempfile.mkdtemp(prefix="opslake-prune-")
+    df = spark.createDataFrame([("r1", "e1", datetime(2026, 6, 3)), ("r2", "e2", datetime(2026, 7, 1))],
+                               "region_id string, engagement_id string, timestamp timestamp")
+    lake.write_clustered(df, f"{root}/t", "timestamp", ["region_id", "engagement_id", "timestamp"])
+    q = spark.read.parquet(f"{root}/t").where(F.col("__month") == 202607).where(F.col("region_id") == "r2")
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(__month" in plan and "PushedFilters: [IsNotNull(region_id)" in plan
+    assert q.count() == 1
