@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opslake import specs
 from opslake.session import work_path
@@ -21,6 +22,21 @@ from opslake.sources.changes import applicable_changes, typed_image
 
 WINNER_FIELDS = ["offset", "partition", "op", "ts_ms", "ts", "image"]
 
+# Columns of a stored state: the winning change per (source_table, id).
+STATE_SCHEMA = T.StructType([
+    T.StructField("source_table", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("image", T.StringType()),
+])
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
 
 def latest_changes(changes: DataFrame, key: list[str] | None = None, seq: str = "offset") -> DataFrame:
     """Per key, the change with the greatest ``seq``; delete markers are kept.
@@ -45,16 +61,22 @@ class CurrentTables:
     partitioned by ``source_table``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None, table_paths: dict[str, tuple[str, str]] | None = None):
+        """``path`` holds every table; or ``table_paths`` maps a table to (base folder, its partition folder)."""
         self.spark = spark
         self.path = path
+        self.table_paths = table_paths
         self._state: DataFrame | None = None
         self._tables: dict[tuple[str, bool, bool], DataFrame] = {}
 
     @property
     def state(self) -> DataFrame:
         if self._state is None:
-            self._state = self.spark.read.parquet(self.path)
+            if self.table_paths is None:
+                self._state = self.spark.read.parquet(self.path)
+            else:
+                parts = [self.winners(t) for t in sorted(self.table_paths)]
+                self._state = _union_all(parts) if parts else self.spark.createDataFrame([], STATE_SCHEMA)
         return self._state
 
     @classmethod
@@ -67,7 +89,12 @@ class CurrentTables:
 
     def winners(self, table: str) -> DataFrame:
         """Latest change per id of one table, delete markers included."""
-        return self.state.where(F.col("source_table") == table)
+        if self.table_paths is None:
+            return self.state.where(F.col("source_table") == table)
+        if table not in self.table_paths:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        base, folder = self.table_paths[table]
+        return self.spark.read.option("basePath", base).parquet(folder).select(*STATE_SCHEMA.fieldNames())
 
     def table(self, table: str, with_offset: bool = False, downstream: bool = False) -> DataFrame:
         """The current rows of ``table`` with their declared types."""

@@ -6,8 +6,9 @@ days late). So every job reads all capture topics as one stream and does its
 work in ``foreachBatch`` with the same batch functions as the batch jobs:
 
 1. the batch's changes are merged into the previous current state
-   (latest change per key, delete markers kept) and written as a new
-   state version named by the batch id;
+   (latest change per key, delete markers kept); only the source tables the
+   batch touched are rewritten, into a folder named by the batch id, and a
+   manifest records which folder holds each table;
 2. the mart rows the batch can affect are found through its anchors (see
    ``incremental``), recomputed from the new state, and diffed against the
    previous version; changed rows are published as upserts keyed by the
@@ -21,6 +22,7 @@ are exactly once for any split into micro-batches.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,29 +74,59 @@ def state_path(root: str, batch_id: int) -> str:
     return f"{root}/state/v={batch_id:012d}"
 
 
-def merge_state(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                tables: list[str] | None) -> CurrentTables | None:
-    """Merge a micro-batch of messages into the previous state; write and return the new version.
+def manifest_path(root: str, batch_id: int) -> str:
+    return f"{root}/manifest/{batch_id:012d}.json"
 
-    Returns None when the batch holds no applicable change.
-    """
-    changes = applicable_changes(batch, tables).select(*STATE_COLUMNS)
-    if changes.isEmpty():
-        return None
-    prev = last_committed_before(spark, root, batch_id)
-    merged = changes
-    if prev is not None:
-        merged = spark.read.parquet(state_path(root, prev)).select(*STATE_COLUMNS).unionByName(changes)
-    path = state_path(root, batch_id)
-    latest_changes(merged).write.mode("overwrite").partitionBy("source_table").parquet(path)
-    return CurrentTables(spark, path)
 
+def write_manifest(spark: SparkSession, root: str, batch_id: int, versions: dict[str, int]) -> None:
+    """Record which batch's folder holds the current state of each source table."""
+    fs, p = _fs(spark, manifest_path(root, batch_id))
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps(versions, sort_keys=True).encode("utf-8")))
+    out.close()
+
+
+def read_manifest(spark: SparkSession, root: str, batch_id: int | None) -> dict[str, int]:
+    if batch_id is None:
+        return {}
+    fs, p = _fs(spark, manifest_path(root, batch_id))
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return {k: int(v) for k, v in json.loads(text).items()}
+
+
+def state_tables(spark: SparkSession, root: str, versions: dict[str, int]) -> CurrentTables:
+    """Current tables of a committed state: each table read from the batch folder that last rewrote it."""
+    paths = {t: (state_path(root, v), f"{state_path(root, v)}/source_table={t}") for t, v in versions.items()}
+    return CurrentTables(spark, None, table_paths=paths)
 
-def count_invalid(batch: DataFrame) -> DataFrame:
-    """Per micro-batch: messages of the capture topics and how many were not valid JSON (skipped)."""
-    d = decode_envelope(capture_messages(batch))
-    return d.groupBy().agg(F.count("*").alias("messages"),
-                           F.count(F.when(~F.col("valid_json"), True)).alias("invalid_json"))
+
+def merge_changes(spark: SparkSession, root: str, changes: DataFrame,
+                  batch_id: int) -> tuple[CurrentTables | None, CurrentTables]:
+    """Merge a micro-batch's changes into the previous state; returns (previous, new) current tables.
+
+    Only the source tables the batch touched are rewritten, into the batch's
+    own folder; the manifest keeps pointing at earlier folders for the rest.
+    A replayed batch starts from the same previous manifest and rewrites the
+    same folder, so the result does not depend on replays.
+    """
+    prev = last_committed_before(spark, root, batch_id)
+    versions = read_manifest(spark, root, prev)
+    previous = state_tables(spark, root, versions) if versions else None
+    touched = sorted(r.source_table for r in changes.select("source_table").distinct().collect())
+    parts = [changes.select(*STATE_COLUMNS)]
+    if previous is not None:
+        parts += [previous.winners(t).select(*STATE_COLUMNS) for t in touched if t in versions]
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part)
+    latest_changes(merged).write.mode("overwrite").partitionBy("source_table").parquet(state_path(root, batch_id))
+    versions = {**versions, **{t: batch_id for t in touched}}
+    write_manifest(spark, root, batch_id, versions)
+    return previous, state_tables(spark, root, versions)
 
 
 class MartMaintenance:
@@ -126,11 +158,7 @@ class MartMaintenance:
             decoded.unpersist()
             return
         prev = last_committed_before(spark, self.root, batch_id)
-        previous = CurrentTables(spark, state_path(self.root, prev)) if prev is not None else None
-        merged = changes if previous is None else previous.state.select(*STATE_COLUMNS).unionByName(changes)
-        latest_changes(merged).write.mode("overwrite").partitionBy("source_table").parquet(
-            state_path(self.root, batch_id))
-        cur = CurrentTables(spark, state_path(self.root, batch_id))
+        previous, cur = merge_changes(spark, self.root, changes, batch_id)
         anchor_col = MART_ANCHORS[self.mart][0]
         if previous is None:
             marts.build_mart(self.mart, cur).write.mode("overwrite").parquet(self.mart_path(batch_id))
@@ -196,11 +224,12 @@ class BronzeMirror:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = {r.source_table for r in applicable_changes(batch, specs.SOURCE_TABLES)
-                   .select("source_table").distinct().collect()}
-        cur = merge_state(spark, self.root, batch, batch_id, specs.SOURCE_TABLES)
-        if cur is None:
+        changes = applicable_changes(batch, specs.SOURCE_TABLES).select(*STATE_COLUMNS).persist()
+        touched = {r.source_table for r in changes.select("source_table").distinct().collect()}
+        if not touched:
+            changes.unpersist()
             return
+        _, cur = merge_changes(spark, self.root, changes, batch_id)
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(self.target_file_bytes))
         for table in sorted(touched):
             rows = cur[table].hint("rebalance")
@@ -209,13 +238,14 @@ class BronzeMirror:
             else:
                 rows.write.mode("overwrite").parquet(f"{self.root}/lake/{table}")
         mark_committed(spark, self.root, batch_id)
+        changes.unpersist()
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per current (source_table, id): offset of the winning change and its image."""
         done = committed_batches(spark, self.root)
         if not done:
             return spark.createDataFrame([], "source_table string, id string, last_offset bigint, row string")
-        state = spark.read.parquet(state_path(self.root, done[-1]))
+        state = state_tables(spark, self.root, read_manifest(spark, self.root, done[-1])).state
         return state.where(F.col("op") != "d").select(
             "source_table", "id", F.col("offset").alias("last_offset"), F.col("image").alias("row"))
 
