@@ -18,8 +18,11 @@ from pyspark.sql.types import StructType
 from opslake.llm.corpus import stored
 from opslake.session import work_path
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk. It allocates no space ahead, which many small state partitions would multiply.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -43,13 +46,15 @@ def update_digest_state(feed_path: str, schema: StructType, state_path: str, fee
     found = stream.groupBy("digest").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("copies")
     )
-    before = spark.conf.get(STATE_STORE_SETTING)
-    spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         writer = found.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_path)
         writer.trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE_SETTING, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.format("statestore").load(state_path)
 
 
