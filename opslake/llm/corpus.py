@@ -19,6 +19,7 @@ from opslake.session import table_path, work_path
 
 #: Bytes of text that a task turns into numpy arrays at once; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 14
 
 _sent_to: set[str] = set()
 
@@ -76,7 +77,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about ``limit`` bytes.
+    """Cut a text column into runs of at most ``SLICE_ROWS`` rows and about ``limit`` bytes.
 
     Yields the first row's number, the joined UTF-8 bytes of the run's texts
     and their offsets in it (one more than there are rows).
@@ -88,6 +89,7 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(last, first + SLICE_ROWS)
         yield first, values[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, packing
-from opslake.llm.corpus import read_table
+from opslake.llm import decontaminate, exact, language, near, packing
+from opslake.llm.corpus import fold, read_table
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -43,3 +43,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("leaks.items", ",").cast("binary"), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-identical documents to which each document belongs, and which one stays."""
+    return near.near_classes(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 5) == 0
+    network = language.train(language.training_passages(docs, ~held_out))
+    return language.identify(docs.select("doc_id", "text"), network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
