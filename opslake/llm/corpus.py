@@ -19,7 +19,7 @@ from opslake.session import table_path, work_path
 
 #: Bytes of text that a task turns into numpy arrays at once; a longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
-SLICE_ROWS = 1 << 14
+SLICE_ROWS = 1 << 12
 
 _sent_to: set[str] = set()
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, language, near, packing
+from opslake.llm import decontaminate, exact, language, lm, near, packing, quality
 from opslake.llm.corpus import fold, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,3 +56,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     network = language.train(language.training_passages(docs, ~held_out))
     return language.identify(docs.select("doc_id", "text"), network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learned from two thirds of the documents marked as good."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = fold("doc_id", 3) == 1
+    scored = quality.score_quality(docs.select("doc_id", "text"), quality.train(docs, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model finds each document, learned from four fifths of them."""
+    held_out = fold("doc_id", 5) == 1
+    scored = lm.score_texts(read_table(spark, root, "documents").select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
