@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, language, lm, near, packing, quality
+from opslake.llm import decontaminate, exact, language, lm, near, packing, quality, substrings
 from opslake.llm.corpus import fold, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -71,3 +71,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 1
     scored = lm.score_texts(read_table(spark, root, "documents").select("doc_id", "text"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 35 words or more that occur again."""
+    return substrings.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).drop("kept_text")
