@@ -246,7 +246,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     roots = sets.join(ties, sets["first"] == ties["member"], "left").select("content", F.coalesce("root", "first").alias("class_id"))
     known = signed.select("doc_id", "content").distinct()
     found = known.join(roots, "content", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))
-    sizes = found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
+    sizes = stored(found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size")), "class-sizes")
     sized = found.join(sizes, "class_id", "left")
     return sized.select("doc_id", "class_id", F.coalesce("class_size", F.lit(1)).alias("class_size"), F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True)).alias("kept"))
 
