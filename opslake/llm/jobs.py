@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, language, lm, near, packing, quality, substrings
+from opslake.llm import decontaminate, exact, extraction, language, lm, near, packing, quality, substrings
 from opslake.llm.corpus import fold, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +76,10 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 35 words or more that occur again."""
     return substrings.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text")).drop("kept_text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    found = extraction.extract_main_text(pages, extraction.train(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
