@@ -71,9 +71,10 @@ def fold(doc_id: str, folds: int) -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """The texts as UTF-8 bytes; null counts as empty."""
-    return pc.fill_null(column.cast(pa.binary()), b"").to_pylist()
+def text_bytes(column: pa.Array) -> Iterator[bytes]:
+    """The texts as UTF-8 bytes, a few at a time; null counts as empty."""
+    for at in range(0, len(column), 256):
+        yield from pc.fill_null(column.slice(at, 256).cast(pa.binary()), b"").to_pylist()
 
 
 def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

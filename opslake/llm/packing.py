@@ -201,39 +201,31 @@ def build_sequences(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFra
         bins, offsets = best_fit_decreasing(lengths, tokens)
         order = np.lexsort((offsets, bins))
         ids = table["ids"].combine_chunks()
-        firsts, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-        doc_ids, numbers = table["doc_id"].to_pylist(), table["piece"].to_pylist()
-        rows = []
-        for members in np.split(order, np.flatnonzero(np.diff(bins[order])) + 1):
-            rows.append(
-                {
-                    "sequence_id": int(bins[members[0]]) + (key[0].as_py() << 32),
-                    "n_tokens": int(lengths[members].sum()),
-                    "input_ids": np.concatenate([values[firsts[i] : firsts[i + 1]] for i in members]),
-                    "position_ids": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths[members]]),
-                    "cu_seqlens": np.concatenate([[0], np.cumsum(lengths[members])]).astype(np.int32),
-                    "doc_ids": [doc_ids[i] for i in members],
-                    "pieces": [numbers[i] for i in members],
-                }
-            )
-        return pa.Table.from_pylist(rows, schema=_SEQUENCE_ARROW)
+        first, values = ids.offsets.to_numpy(), ids.values.to_numpy()
+        values = pa.array(np.concatenate([values[first[i] : first[i + 1]] for i in order.tolist()]))
+        ends = np.cumsum(lengths[order])
+        positions = np.arange(ends[-1], dtype=np.int32) - np.repeat(ends - lengths[order], lengths[order]).astype(np.int32)
+        heads = np.flatnonzero(np.diff(bins[order], prepend=-1))
+        members = np.append(heads, len(order)).astype(np.int32)
+        places = np.append(0, ends)[members].astype(np.int32)
+        begins = offsets[order].astype(np.int32)
+        lists = lambda borders, items: pa.ListArray.from_arrays(pa.array(borders), items)
+        sizes = np.diff(places)
+        return pa.table(
+            {
+                "sequence_id": bins[order][heads] + (key[0].as_py() << 32),
+                "n_tokens": sizes,
+                "input_ids": lists(places, values),
+                "position_ids": lists(places, pa.array(positions)),
+                "cu_seqlens": lists(members + np.arange(len(members), dtype=np.int32), pa.array(np.insert(begins, members[1:], sizes))),
+                "doc_ids": lists(members, table["doc_id"].combine_chunks().take(pa.array(order))),
+                "pieces": lists(members, table["piece"].combine_chunks().take(pa.array(order))),
+            }
+        )
 
     return map_groups(_grouped(pieces), "group", build, SEQUENCE_SCHEMA)
 
 
-_SEQUENCE_ARROW = pa.schema(
-    [
-        ("sequence_id", pa.int64()),
-        ("n_tokens", pa.int32()),
-        ("input_ids", pa.list_(pa.int32())),
-        ("position_ids", pa.list_(pa.int32())),
-        ("cu_seqlens", pa.list_(pa.int32())),
-        ("doc_ids", pa.list_(pa.int64())),
-        ("pieces", pa.list_(pa.int32())),
-    ]
-)
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Where every token of every document goes: one row per piece.
 
