@@ -36,7 +36,7 @@ PREFIX_WORDS = 8
 TREE_MEMBERS = 500
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
-TEXT_SCHEMA = "doc_id long, n_words long, content string, runs array<struct<prefix:long,first:int,last:int>>"
+TEXT_SCHEMA = "doc_id long, n_words long, content string, anchors array<long>"
 SUFFIX_SCHEMA = "prefix long, doc_id long, first int, last int, words binary"
 
 
@@ -68,53 +68,58 @@ def anchored_runs(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[n
 
 
 def _texts(docs: DataFrame, window: int) -> DataFrame:
-    """Per document its number of words, a digest of them, and its runs of windows."""
+    """Per document its number of words, a digest of them, and the anchors of its windows."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in byte_slices(batch.column(1)):
                 hashes, _, _, first = hashed_words(data, offsets)
-                prefix, begin, end = anchored_runs(hashes, first, window)
-                owner = np.searchsorted(first, begin, "right") - 1
-                rows = pa.StructArray.from_arrays(
-                    [pa.array(prefix.view(np.int64)), *(pa.array((x - first[owner]).astype(np.int32)) for x in (begin, end))], ["prefix", "first", "last"]
-                )
+                anchors, begin, _ = anchored_runs(hashes, first, window)
                 ends = np.searchsorted(begin, first).astype(np.int32)
                 raw = data.tobytes()
                 content = [hashlib.sha256(b" ".join(raw[a:b].split())).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(content)), pa.array(np.diff(first)), pa.array(content), pa.ListArray.from_arrays(pa.array(ends), rows)],
-                    ["doc_id", "n_words", "content", "runs"],
+                    [batch.column(0).slice(at, len(content)), pa.array(np.diff(first)), pa.array(content), pa.ListArray.from_arrays(pa.array(ends), pa.array(anchors.view(np.int64)))],
+                    ["doc_id", "n_words", "content", "anchors"],
                 )
 
     return map_batches(docs, describe, TEXT_SCHEMA)
 
 
 def _suffixes(repeated: DataFrame, docs: DataFrame, window: int) -> DataFrame:
-    """The words behind each repeated anchor's windows; for frequent anchors, one row per window, named by its hash."""
-    wanted = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("prefix", "first", "last", "frequent")).alias("runs"))
+    """The words behind each repeated anchor's windows; for frequent anchors, one row per window, named by its hash.
+
+    Each document concerned also has a row with its text, with ``first`` -1.
+    """
+    wanted = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("prefix", "frequent")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            runs = batch.column(2)
-            for i, (at, data, offsets) in enumerate(byte_slices(batch.column(1), 1)):
+            size = 0
+            for at, data, offsets in byte_slices(batch.column(1), 1):
                 hashes = hashed_words(data, offsets)[0]
                 words = (hashes >> np.uint64(32)).astype("<u4").tobytes()
                 doc_id = batch.column(0)[at].as_py()
+                rows.append((None, doc_id, -1, -1, data.tobytes()))
+                size += len(data)
+                frequent = {x["prefix"]: x["frequent"] for x in batch.column(2)[at].as_py()}
                 whole = None
-                for run in runs[i].as_py():
-                    if run["frequent"]:
+                anchors, begin, end = anchored_runs(hashes, np.array([0, len(hashes)]), window)
+                for anchor, first, last in zip(anchors.view(np.int64).tolist(), begin.tolist(), end.tolist(), strict=True):
+                    if anchor not in frequent:
+                        continue
+                    if frequent[anchor]:
                         whole = hashed_runs(hashes, window).view(np.int64) if whole is None else whole
-                        rows += [(int(whole[k]), doc_id, k, k, None) for k in range(run["first"], run["last"] + 1)]
+                        rows += [(int(whole[k]), doc_id, k, k, None) for k in range(first, last + 1)]
                     else:
-                        rows.append((run["prefix"], doc_id, run["first"], run["last"], words[4 * run["first"] : 4 * (run["last"] + window)]))
-                if len(rows) > 50_000:
+                        rows.append((anchor, doc_id, first, last, words[4 * first : 4 * (last + window)]))
+                if len(rows) > 50_000 or size > 1 << 24:
                     yield _suffix_batch(rows)
-                    rows = []
+                    rows, size = [], 0
             yield _suffix_batch(rows)
 
-    return map_batches(docs.join(wanted, "doc_id").select("doc_id", "text", "runs"), cut, SUFFIX_SCHEMA)
+    return map_batches(docs.join(wanted, "doc_id").select("doc_id", "text", "wanted"), cut, SUFFIX_SCHEMA)
 
 
 def _suffix_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -196,21 +201,21 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, tree_members: in
     without one count as unrepeated. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = stored(_texts(texts, window), "window-runs")
+    found = stored(_texts(texts, window), "window-anchors")
     long_ones = found.where((F.col("n_words") >= window) & F.col("doc_id").isNotNull())
     contents = stored(long_ones.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")), "contents")
-    runs = long_ones.join(contents.select("doc_id"), "doc_id").select("doc_id", F.inline("runs"))
+    runs = long_ones.join(contents.select("doc_id"), "doc_id").select("doc_id", F.explode("anchors").alias("prefix"))
     counts = runs.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = runs.join(counts, "prefix").withColumn("frequent", F.col("n") > tree_members)
     suffixes = stored(_suffixes(repeated, texts, window), "suffixes")
     frequent = suffixes.where("words is null").select("prefix", "doc_id", "first")
     again = frequent.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    spans = _tree_repeats(suffixes.where("words is not null"), window).unionAll(
+    spans = _tree_repeats(suffixes.where("words is not null and first >= 0"), window).unionAll(
         frequent.join(again, "prefix").select("doc_id", "first", (F.col("first") + window).alias("last"))
     )
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     spans = spans.join(contents.where("copies = 1").select("doc_id"), "doc_id")
-    partly = stored(_without_spans(texts.join(spans, "doc_id")), "partly-repeated")
+    partly = stored(_without_spans(suffixes.where("first < 0").select("doc_id", F.col("words").alias("text")).join(spans, "doc_id")), "partly-repeated")
     copied = contents.where("copies > 1").select("content", F.lit(True).alias("copied"))
     all_words = found.select("doc_id", "n_words", "content").join(copied, "content", "left").join(partly, "doc_id", "left")
     gone = F.col("copied").isNotNull() & F.col("doc_id").isNotNull()
