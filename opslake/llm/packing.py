@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 #: Pieces placed together. A group leaves about one sequence partly filled.
 GROUP_PIECES = 4096
+#: The same where the ids travel along and take memory.
+GROUP_PIECES_WITH_IDS = 1536
 #: Words whose ids a task remembers; beyond it, the memory starts afresh.
 REMEMBERED_WORDS = 1_200_000
 
@@ -96,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TO
                     part = ids[at : at + 4 * tokens]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
                 waiting += len(ids)
-                if waiting > 1 << 24:
+                if waiting > 1 << 22:
                     yield _batch(rows, with_ids)
                     rows, waiting = [], 0
             yield _batch(rows, with_ids)
@@ -171,9 +173,9 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def _grouped(pieces: DataFrame) -> DataFrame:
-    """Add a random group number; groups hold about ``GROUP_PIECES`` pieces however many there are."""
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
+def _grouped(pieces: DataFrame, size: int = GROUP_PIECES) -> DataFrame:
+    """Add a random group number; groups hold about ``size`` pieces however many there are."""
+    groups = -(-pieces.count() // size) or 1
     return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
 
 
@@ -197,6 +199,7 @@ def build_sequences(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFra
     """
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
+        word_tokenizer.cache_clear()  # of earlier tasks in this worker
         lengths = table["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, tokens)
         order = np.lexsort((offsets, bins))
@@ -223,7 +226,7 @@ def build_sequences(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFra
             }
         )
 
-    return map_groups(_grouped(pieces), "group", build, SEQUENCE_SCHEMA)
+    return map_groups(_grouped(pieces, GROUP_PIECES_WITH_IDS), "group", build, SEQUENCE_SCHEMA)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
