@@ -11,7 +11,7 @@ from opslake.functions.scalar import (
     latest_time,
     lookup_factor,
     month_key,
-    narrow,
+    exact_or_wide,
     normalize_heading,
     parse_instant,
     to_measure,
@@ -30,7 +30,7 @@ __all__ = [
     "latest_time",
     "lookup_factor",
     "month_key",
-    "narrow",
+    "exact_or_wide",
     "normalize_heading",
     "parse_instant",
     "to_measure",

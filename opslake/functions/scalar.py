@@ -2,13 +2,15 @@
 
 Decimal note: Spark caps decimals at 38 digits and, past the cap, rounds
 products to 6 places mid-formula. Formula inputs are therefore narrowed to
-the digits they can really hold before multiplying, literals are written as
-decimals (never Python floats, which become doubles), and the result is cast
-to DECIMAL(19,4) once at the end, which rounds half up.
+the digits that readings normally have before multiplying, literals are written
+as decimals (never Python floats, which become doubles), and the result is cast
+to DECIMAL(19,4) once at the end, which rounds half up. Rows with a larger
+reading are computed with doubles instead, see ``exact_or_wide``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -25,14 +27,27 @@ def D(text: str) -> Column:
 
 
 def narrow(col: Column | str, int_digits: int = 8, scale: int = 4) -> Column:
-    """Cast a decimal to the digits a formula input can hold, so products stay exact."""
+    """Cast a decimal to the digits of normal readings, so products stay exact; NULL if it has more."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(f"decimal({int_digits + scale},{scale})")
+    return c.try_cast(f"decimal({int_digits + scale},{scale})")
+
+
+def widen(col: Column | str, int_digits: int = 15, scale: int = 4) -> Column:
+    """The same input as a double, which holds a reading of any size."""
+    return (F.col(col) if isinstance(col, str) else col).cast("double")
+
+
+def exact_or_wide(formula: Callable[[Callable[..., Column]], Column]) -> Column:
+    """A formula of narrowed inputs, or of doubles for rows in which an input is too large for that.
+
+    ``formula`` gets the function to apply to each input.
+    """
+    return F.coalesce(formula(narrow), formula(widen))
 
 
 def to_measure(col: Column) -> Column:
-    """Round an exact formula result half up to DECIMAL(19,4)."""
-    return col.cast(MEASURE)
+    """Round a formula result half up to DECIMAL(19,4); NULL if it does not fit."""
+    return col.try_cast(MEASURE)
 
 
 def lookup_factor(col: Column | str, mapping: dict[str, str], default: str) -> Column:

@@ -7,6 +7,7 @@ rule it failed, so accepted plus rejected rows always add up to the input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 
@@ -83,7 +84,7 @@ def row_rules(table: str) -> list[tuple[str, Column]]:
         out.append((f"range:{r.column}", range_broken(r.column, r)))
     for col, enum in s.enums.items():
         out.append((f"enum:{col}", label_broken(col, specs.ENUMS[enum])))
-    for col, labels in s.vocab.items():
+    for col, labels in {**s.vocab, **s.silver_vocab}.items():
         out.append((f"label:{col}", label_broken(col, labels)))
     if table == "units":
         out.append(("length:name", F.coalesce(F.length(clean_text("name")) > NAME_MAX_LENGTH, F.lit(False))))
@@ -107,6 +108,17 @@ def with_reference_flags(df: DataFrame, table: str, parents: dict[str, DataFrame
     return out, rules
 
 
+def with_unique_flags(df: DataFrame, table: str) -> tuple[DataFrame, list]:
+    """Left-join the values that several rows claim; returns the frame and (reason, broken) per unique column."""
+    out, rules = df, []
+    for col in specs.spec(table).unique:
+        flag_col = f"__claimed_{col}"
+        claimed = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(flag_col)).count().where("count > 1").drop("count")
+        out = out.join(claimed, out[col] == claimed[flag_col], "left")
+        rules.append((f"unique:{col}", F.col(flag_col).isNotNull()))
+    return out, rules
+
+
 def failed_rules(rules: list[tuple[str, Column]]) -> Column:
     """Array of the reasons whose rule is broken (empty when the row passes)."""
     if not rules:
@@ -119,11 +131,12 @@ def silver_columns(table: str) -> list[Column]:
     """Accepted-row projection: labels standardized, text cleaned, src and ingest time dropped."""
     s = specs.spec(table)
     out = []
-    for name, _ in s.all_columns:
+    labels = {*s.enums, *s.vocab, *s.silver_vocab, *s.silver_labels}
+    for name, _ in s.downstream_columns:
         if name in ("src", "ingest_timestamp"):
             continue
         c = F.col(name)
-        if name in s.enums or name in s.vocab or (table == "units" and name == "unit_type"):
+        if name in labels or (table == "units" and name == "unit_type"):
             c = standardize(name)
         elif table == "units" and name == "name":
             c = clean_text(name)
@@ -133,6 +146,8 @@ def silver_columns(table: str) -> list[Column]:
             c = normalize_heading(name)
         elif table == "commands" and name == "action":
             c = canonical_label(name, specs.COMMAND_ACTIONS)
+        elif table == "roe_updates" and name == "rules":
+            c = rules_parse(name)[1]
         out.append(c.alias(name))
     if s.dimension:
         out.append(F.col("ingest_timestamp").alias("update_timestamp"))
@@ -142,12 +157,17 @@ def silver_columns(table: str) -> list[Column]:
 def validate(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
     """The table's rows with ``__reasons``: every failed rule, empty when the row is accepted."""
     flagged, ref_rules = with_reference_flags(df, table, parents)
-    return flagged.withColumn("__reasons", failed_rules(row_rules(table) + ref_rules))
+    flagged, unique_rules = with_unique_flags(flagged, table)
+    return flagged.withColumn("__reasons", failed_rules(row_rules(table) + ref_rules + unique_rules))
+
 
+def split_silver(df: DataFrame, table: str, parents: dict[str, DataFrame],
+                 keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected): accepted rows in silver shape; rejects with reasons and the raw row as JSON.
 
-def split_silver(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected): accepted rows in silver shape; rejects with reasons and the raw row as JSON."""
-    checked = validate(df, table, parents)
+    ``keep`` may store the checked rows, so that both outputs share one run of all checks.
+    """
+    checked = keep(validate(df, table, parents).select(*specs.spec(table).column_names, "__reasons"))
     accepted = checked.where(F.size("__reasons") == 0).select(*silver_columns(table))
     raw_cols = specs.spec(table).column_names
     rejected = checked.where(F.size("__reasons") > 0).select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslake import specs
+from opslake.session import checkpoint_root
 
 
 def conform_schema(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
@@ -136,13 +137,15 @@ def region_ids_named(regions: DataFrame, name: str) -> DataFrame:
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number all rows from 1 in ``order`` without gathering them into one task.
 
-    Rows are range-partitioned on the order and ranked inside each range;
+    Rows are range-partitioned on the order, checkpointed so that every later
+    step sees the same ranges, and ranked inside each range;
     each range then adds the row count of the ranges before it, taken from a
     table with one row per partition (so its size is bounded and it is safe
     to broadcast).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.withColumn("__pid", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
     counts = local.groupBy("__pid").agg(F.count("*").alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

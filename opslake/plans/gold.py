@@ -12,6 +12,7 @@ from opslake.operators.changelog import CurrentTables
 from opslake.plans import marts
 from opslake.session import table_path, use_utc
 from opslake.sources.changes import read_table
+from opslake.sources.lake import path_exists
 
 
 _STATE: dict[tuple[str, str], tuple[tuple, str]] = {}
@@ -32,12 +33,6 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def current_tables(spark: SparkSession, root: str, tables: list[str] | None = None) -> CurrentTables:
     """Current source tables from the change feed in ``root``.
 
@@ -51,7 +46,7 @@ def current_tables(spark: SparkSession, root: str, tables: list[str] | None = No
     key = (spark.sparkContext.applicationId, feed_path)
     fingerprint = _fingerprint(spark, feed_path)
     hit = _STATE.get(key)
-    if hit is not None and hit[0] == fingerprint and _exists(spark, hit[1]):
+    if hit is not None and hit[0] == fingerprint and path_exists(spark, hit[1]):
         return CurrentTables(spark, hit[1])
     cur = CurrentTables.from_messages(spark, read_table(spark, root, "change_events"))
     _STATE[key] = (fingerprint, cur.path)

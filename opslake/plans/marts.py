@@ -39,7 +39,7 @@ from opslake.functions import (
     haversine_km,
     latest_time,
     lookup_factor,
-    narrow,
+    exact_or_wide,
     to_measure,
     travel_time_sec,
     truncate_millis,
@@ -128,18 +128,20 @@ def logistics_readiness(tables: Tables, compat: bool = False) -> DataFrame:
                       .distinct().join(regions, "region_id"))
     paired = supply.join(status_regions, "unit_id")
     w = asof_join(paired, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id", WEATHER_COLS)
-    intensity = narrow(fill_missing("w_intensity"))
     wet = flag(F.col("w_type").isin("storm", "rain"))
     terrain = lookup_factor("terrain_type", {"mountain": "0.7"}, "1.0")
-    penalty = F.when(wet, D("0.5") * intensity * terrain).otherwise(D("0.0"))
-    projected = F.col("supply_level") * (F.lit(1) - penalty)
+
+    def projected(n):
+        penalty = F.when(wet, D("0.5") * n(fill_missing("w_intensity")) * terrain).otherwise(D("0.0"))
+        return to_measure(n("supply_level") * (F.lit(1) - penalty))
+
     wind, precip = fill_missing("w_wind"), fill_missing("w_precip")
     feasible = F.when(flag((wind > 50) | (precip > 10)), F.lit(0)).otherwise(F.lit(1)).cast("int")
     return w.select(
         "unit_id",
         "region_id",
         F.col("supply_level").cast("decimal(19,4)").alias("supply_level"),
-        to_measure(projected).alias("projected_supply"),
+        exact_or_wide(projected).alias("projected_supply"),
         feasible.alias("resupply_feasibility"),
         truncate_millis(latest_time(F.col("event_time"), F.col("w_time"), strict=compat)).alias("event_time"),
     )
@@ -160,22 +162,25 @@ def effective_unit_strength(tables: Tables, compat: bool = False) -> DataFrame:
     joined = status.join(units, "unit_id").join(regions, "region_id").join(weapons, "unit_id")
     w = asof_join(joined, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id", WEATHER_COLS)
     tf = lookup_factor("terrain_type", {"mountain": "0.8", "swamp": "0.7"}, "1.0")
-    wind = narrow(fill_missing("w_wind"))
-    precip = narrow(fill_missing("w_precip"))
-    intensity = narrow(fill_missing("w_intensity"))
-    health = narrow(fill_missing("health_percent"))
-    eff_range = narrow("range_km") * tf * (F.lit(1) - D("0.1") * wind * D("0.01"))
-    fog = F.when(flag(F.col("w_type") == "fog"), D("0.2") * intensity).otherwise(D("0.0"))
-    ahp = narrow("hit_probability") * (F.lit(1) - D("0.15") * precip - fog)
-    strength = narrow(ahp, 10, 10) * health * D("0.01")
+
+    def effective_range(n):
+        return n("range_km") * tf * (F.lit(1) - D("0.1") * n(fill_missing("w_wind")) * D("0.01"))
+
+    def hit_probability(n):
+        fog = F.when(flag(F.col("w_type") == "fog"), D("0.2") * n(fill_missing("w_intensity"))).otherwise(D("0.0"))
+        return n("hit_probability") * (F.lit(1) - D("0.15") * n(fill_missing("w_precip")) - fog)
+
+    def strength(n):
+        return n(hit_probability(n), 10, 10) * n(fill_missing("health_percent")) * D("0.01")
+
     return w.select(
         "unit_id",
         "region_id",
         "weapon_id",
         to_measure(tf).alias("terrain_factor"),
-        to_measure(eff_range).alias("effective_range_km"),
-        to_measure(ahp).alias("adjusted_hit_probability"),
-        to_measure(strength).alias("attacking_strength"),
+        exact_or_wide(lambda n: to_measure(effective_range(n))).alias("effective_range_km"),
+        exact_or_wide(lambda n: to_measure(hit_probability(n))).alias("adjusted_hit_probability"),
+        exact_or_wide(lambda n: to_measure(strength(n))).alias("attacking_strength"),
         truncate_millis("event_time").alias("event_time"),
     )
 
@@ -200,18 +205,21 @@ def threat_assessment(tables: Tables, compat: bool = False) -> DataFrame:
                        {"w_type": "type", "w_intensity": "intensity"}))
     jam = tables["cyber_ew_events"].select("id", "target_sensor_id", "effect", "event_time")
     d = asof_join(d, jam, "sensor_id", "event_time", "target_sensor_id", "event_time", "id", {"j_effect": "effect"})
-    intensity = narrow(fill_missing("w_intensity"))
-    weather_pen = F.when(flag(F.col("w_type").isin("fog", "storm")), D("0.3") * intensity).otherwise(D("0.0"))
     jam_pen = F.when(flag(F.col("j_effect") == "jammed"), D("0.5")).otherwise(D("0.0"))
-    adj = narrow("confidence") * (F.lit(1) - weather_pen - jam_pen)
+
+    def confidence(n):
+        intensity = n(fill_missing("w_intensity"))
+        weather_pen = F.when(flag(F.col("w_type").isin("fog", "storm")), D("0.3") * intensity).otherwise(D("0.0"))
+        return n("confidence") * (F.lit(1) - weather_pen - jam_pen)
+
     fast_or_foe = (F.col("speed_kmh") > 500) | (F.col("t_iff") == "foe")
-    predicted = F.when(flag(fast_or_foe & (adj > D("0.8"))), F.lit("high")).otherwise(F.lit("medium"))
+    predicted = F.when(flag(fast_or_foe & exact_or_wide(lambda n: confidence(n) > D("0.8"))), F.lit("high")).otherwise(F.lit("medium"))
     dist = haversine_km(F.col("u_lat"), F.col("u_lon"), F.col("lat"), F.col("lon"))
     return d.select(
         "target_id",
         "region_id",
         F.col("t_iff").alias("iff_status"),
-        to_measure(adj).alias("adjusted_confidence"),
+        exact_or_wide(lambda n: to_measure(confidence(n))).alias("adjusted_confidence"),
         predicted.alias("predicted_threat"),
         F.coalesce(dist, F.lit(UNKNOWN_DISTANCE)).alias("distance_km"),
         (_sentinel_travel_time(dist, F.col("speed_kmh")) if compat
@@ -290,10 +298,12 @@ def engagement_analysis(tables: Tables, with_conditions: bool = False, compat: b
     e = asof_join(e, jam, "attacker_id", "event_time", "jam_unit", "event_time", "id", {"j_effect": "effect"})
     fog = flag(F.col("w_type") == "fog")
     jammed = flag(F.col("j_effect") == "jammed")
-    intensity = narrow(fill_missing("w_intensity"))
-    fog_pen = F.when(fog, D("0.2") * intensity).otherwise(D("0.0"))
     jam_pen = F.when(jammed, D("0.3")).otherwise(D("0.0"))
-    ahp = narrow("hit_probability") * (F.lit(1) - fog_pen - jam_pen)
+
+    def hit_probability(n):
+        fog_pen = F.when(fog, D("0.2") * n(fill_missing("w_intensity"))).otherwise(D("0.0"))
+        return to_measure(n("hit_probability") * (F.lit(1) - fog_pen - jam_pen))
+
     terrain = lookup_factor("terrain_type", {"mountain": "0.8"}, "1.0")
     impact = (F.lit(1) - F.when(fog, D("0.2")).otherwise(D("0.0")) - jam_pen) * terrain
     conditions = [fog.alias("fog"), jammed.alias("jammed"), flag(F.col("terrain_type") == "mountain").alias("mountain")]
@@ -304,7 +314,7 @@ def engagement_analysis(tables: Tables, with_conditions: bool = False, compat: b
         "weapon_id",
         "region_id",
         "result",
-        to_measure(ahp).alias("adjusted_hit_probability"),
+        exact_or_wide(hit_probability).alias("adjusted_hit_probability"),
         to_measure(impact).alias("impact_factor"),
         truncate_millis("event_time").alias("event_time"),
         *(conditions if with_conditions else []),

@@ -33,6 +33,13 @@ SILVER_PARTITIONS: dict[str, list[tuple[str, str]]] = {
     "supply_status": [("event_date", "event_time")],
     "alerts": [("created_date", "created_at")],
     "commands": [("event_date", "event_time")],
+    "targets": [("update_date", "update_timestamp"), ("domain", "")],
+    "users": [("update_date", "update_timestamp")],
+    "weapons": [("update_date", "update_timestamp"), ("effective_domain", "")],
+    "sensors": [("update_date", "update_timestamp")],
+    "cyber_ew_events": [("event_date", "event_time"), ("impact_domain", "")],
+    "engagement_events": [("event_date", "event_time")],
+    "roe_updates": [("event_date", "event_time")],
 }
 
 
@@ -43,7 +50,14 @@ def _parents(table: str) -> list[str]:
 def silver_split(cur: CurrentTables, table: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) for one table from current tables."""
     parents = {p: cur[p] for p in _parents(table)}
-    return q.split_silver(cur[table], table, parents)
+    return q.split_silver(cur[table], table, parents, keep=lambda df: stored_rows(df, table))
+
+
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write rows once to the shared folder and read them back, so that several outputs can use them."""
+    path = work_path(df.sparkSession, "checked", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def silver_schema(cur: CurrentTables, table: str) -> T.StructType:
@@ -52,7 +66,10 @@ def silver_schema(cur: CurrentTables, table: str) -> T.StructType:
 
 
 def write_silver(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, table: str, out: str) -> DataFrame:
-    """Write accepted rows partitioned by the table's layout and rejects beside them; read accepted back."""
+    """Write accepted rows partitioned by the table's layout and rejects beside them; read accepted back.
+
+    Both come from one checked table, see ``silver_split``.
+    """
     layout = SILVER_PARTITIONS.get(table, [])
     cols = accepted.columns
     df = accepted
@@ -120,6 +137,41 @@ def silver_commands(spark: SparkSession, root: str) -> DataFrame:
     return silver_job(spark, root, "commands")
 
 
+def silver_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Validated targets with standardized labels; targets that share a designator are all rejected."""
+    return silver_job(spark, root, "targets")
+
+
+def silver_users(spark: SparkSession, root: str) -> DataFrame:
+    """Validated users with standardized role and classification; users that share a name are all rejected."""
+    return silver_job(spark, root, "users")
+
+
+def silver_weapons(spark: SparkSession, root: str) -> DataFrame:
+    """Validated weapons: hit probability, range, domain and owning unit."""
+    return silver_job(spark, root, "weapons")
+
+
+def silver_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Validated sensors with standardized type and status, and a known owning unit."""
+    return silver_job(spark, root, "sensors")
+
+
+def silver_cyber_ew_events(spark: SparkSession, root: str) -> DataFrame:
+    """Validated electronic-warfare events without the unused track column."""
+    return silver_job(spark, root, "cyber_ew_events")
+
+
+def silver_engagement_events(spark: SparkSession, root: str) -> DataFrame:
+    """Validated engagements with known attacker, target and weapon."""
+    return silver_job(spark, root, "engagement_events")
+
+
+def silver_roe_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Validated rules-of-engagement updates with their rule names as a list."""
+    return silver_job(spark, root, "roe_updates")
+
+
 def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rows of all 15 tables that fail validation, each with every failed rule."""
     cur = current_tables(spark, root)

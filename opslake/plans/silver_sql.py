@@ -206,3 +206,49 @@ FROM (SELECT id, event_time, unnest(names) AS name, generate_subscripts(names, 1
       FROM parsed WHERE valid AND len(names) > 0)
 UNION ALL
 SELECT id, 0, NULL, valid, false, event_time FROM parsed WHERE NOT valid OR len(names) = 0""")
+
+SILVER_TARGETS_SQL = with_current(["targets"], f"""
+SELECT id, target_id, lower(trim(target_type)) AS target_type, lower(trim(domain)) AS domain,
+       lower(trim(estimated_intent)) AS estimated_intent, lower(trim(threat_level)) AS threat_level,
+       lower(trim(iff_status)) AS iff_status, lower(trim(classification)) AS classification,
+       ingest_timestamp AS update_timestamp
+FROM cur_targets
+WHERE {_label('domain', _DOMAINS)} AND {_label('threat_level', _LEVELS)} AND {_label('iff_status', _IFF)}
+  AND {_label('target_type', "('missile', 'aircraft', 'tank', 'ship', 'drone')")}
+  AND {_label('estimated_intent', "('attack', 'recon', 'retreat', 'unknown')")} AND {_label('classification', _CLASSES)}
+  AND (target_id IS NULL OR target_id NOT IN (
+    SELECT target_id FROM cur_targets WHERE target_id IS NOT NULL GROUP BY target_id HAVING count(*) > 1))""")
+
+SILVER_USERS_SQL = with_current(["users"], f"""
+SELECT id, username, lower(trim(role)) AS role, lower(trim(classification)) AS classification,
+       ingest_timestamp AS update_timestamp
+FROM cur_users
+WHERE {_label('role', "('commander', 'analyst', 'operator')")} AND {_label('classification', _CLASSES)}
+  AND (username IS NULL OR username NOT IN (
+    SELECT username FROM cur_users WHERE username IS NOT NULL GROUP BY username HAVING count(*) > 1))""")
+
+SILVER_WEAPONS_SQL = with_current(["weapons", "units"], f"""
+SELECT id, unit_id, name, lower(trim(type)) AS type, lower(trim(effective_domain)) AS effective_domain, range_km,
+       hit_probability, speed_kmh, ingest_timestamp AS update_timestamp
+FROM cur_weapons
+WHERE {_in_range('hit_probability', '0', '1')} AND {_in_range('range_km', '0', None, low_open=True)}
+  AND {_label('effective_domain', _DOMAINS)} AND {_ref('unit_id', 'units')}""")
+
+SILVER_SENSORS_SQL = with_current(["sensors", "units"], f"""
+SELECT id, unit_id, lower(trim(sensor_type)) AS sensor_type, range_km, lower(trim(status)) AS status,
+       ingest_timestamp AS update_timestamp
+FROM cur_sensors
+WHERE {_label('status', "('active', 'inactive', 'degraded')")} AND {_ref('unit_id', 'units')}""")
+
+SILVER_CYBER_EW_EVENTS_SQL = with_current(["cyber_ew_events", "units", "sensors"], f"""
+SELECT id, source_id, target_sensor_id, lower(trim(effect)) AS effect, lower(trim(impact_domain)) AS impact_domain,
+       lower(trim(level)) AS level, event_time
+FROM cur_cyber_ew_events
+WHERE {_label('effect', "('jammed', 'spoofed', 'disabled', 'ddos')")} AND {_label('impact_domain', _DOMAINS)}
+  AND {_label('level', _LEVELS)} AND {_ref('source_id', 'units')} AND {_ref('target_sensor_id', 'sensors')}""")
+
+SILVER_ENGAGEMENT_EVENTS_SQL = with_current(["engagement_events", "units", "targets", "weapons"], f"""
+SELECT id, attacker_id, target_id, weapon_id, hit, lower(trim(result)) AS result, roe_compliant, event_time
+FROM cur_engagement_events
+WHERE {_label('result', "('destroyed', 'damaged', 'escaped', 'missed')")} AND {_ref('attacker_id', 'units')}
+  AND {_ref('target_id', 'targets')} AND {_ref('weapon_id', 'weapons')}""")

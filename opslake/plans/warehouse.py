@@ -7,6 +7,8 @@ job returns is what it wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,9 @@ def threat_warehouse_rows(cur) -> DataFrame:
     det = latest_per_key(cur["detections"].select("id", "target_id", "region_id", "event_time"),
                          ["target_id", "region_id"]).select("target_id", "region_id", F.col("id").alias("detection_id"))
     targets = cur["targets"].select(F.col("id").alias("target_id"), "classification")
-    out = ta.join(det, ["target_id", "region_id"], "left").join(targets, "target_id", "left")
+    det = det.withColumnsRenamed({"target_id": "d_target", "region_id": "d_region"})
+    won = (ta["target_id"] == det["d_target"]) & ta["region_id"].eqNullSafe(det["d_region"])
+    out = ta.join(det, won, "left").join(targets, "target_id", "left")
     return out.select("target_id", "region_id", "detection_id", "iff_status", "adjusted_confidence",
                       "predicted_threat", "response_time_sec", "classification", F.col("event_time").alias("timestamp"))
 
@@ -126,13 +130,11 @@ def warehouse_alerts_with_commands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_lake_tables(spark: SparkSession, root: str, database: str = "bronze") -> DataFrame:
-    """Create the lake database and one keyed table per source table if absent, load current rows, list them.
+    """Create the lake database and one keyed table per source table if absent, and list them.
 
-    Rerunning finds the tables in place and rewrites the same current rows.
+    Tables that exist keep their rows; the bronze mirror fills them.
     """
-    listed = lake.register_tables(spark, database, f"{checkpoint_root(spark)}/opslake/lake/{database}.db")
-    lake.load_current(current_tables(spark, root), database)
-    return listed
+    return lake.register_tables(spark, database, f"{checkpoint_root(spark)}/opslake/lake/{database}.db")
 
 
 def layer_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -196,14 +198,26 @@ def mart_history_retention(spark: SparkSession, root: str, now: str = RETENTION_
 
 
 def load_target_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Insert loader batches into targets, skipping rows whose id or designator is taken; appended and read back."""
+    """Insert loader batches into the targets table, skipping rows whose id or designator is taken.
+
+    ``out`` holds the table (``targets``), which starts with the current
+    targets, and the reports of each load: the inserted requests, and the
+    skipped ones with the key they hit. Loading the same batches again adds
+    nothing. Returns the requests that this call inserted.
+    """
     out = out or work_path(spark, "targets_load")
-    cur = current_tables(spark, root, ["targets"])
+    table = f"{out}/targets"
+    if not lake.path_exists(spark, table):
+        current_tables(spark, root, ["targets"])["targets"].write.parquet(table)
+    targets = spark.read.parquet(table)
     requests = feed(spark, root, "target_requests")
-    inserted, skipped = loader.insert_ignore(cur["targets"].select("id", "target_id"), requests, ["batch_no", "seq"])
-    inserted.write.mode("append").parquet(f"{out}/inserted")
-    skipped.write.mode("append").parquet(f"{out}/skipped")
-    return spark.read.parquet(f"{out}/inserted").select(*requests.columns)
+    inserted, skipped = loader.insert_ignore(targets.select("id", "target_id"), requests, ["batch_no", "seq"])
+    load = uuid.uuid4().hex
+    inserted.write.parquet(f"{out}/inserted/load={load}")
+    skipped.write.parquet(f"{out}/skipped/load={load}")
+    done = spark.read.schema(inserted.schema).parquet(f"{out}/inserted/load={load}")
+    done.select(*targets.columns).write.mode("append").parquet(table)
+    return done.select(*requests.columns)
 
 
 def apply_insert_defaults(spark: SparkSession, root: str) -> DataFrame:

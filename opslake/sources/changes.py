@@ -18,15 +18,13 @@ from opslake.session import table_path
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "key", "value", "ts"]
 VALID_OPS = ["c", "r", "u", "d"]
-BAD_JSON = "_bad_json"
 
 ENVELOPE = T.StructType(
     [
         T.StructField("before", T.StringType()),
         T.StructField("after", T.StringType()),
         T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField(BAD_JSON, T.StringType()),
+        T.StructField("ts_ms", T.StringType()),
     ]
 )
 
@@ -61,12 +59,18 @@ def table_name(topic: Column) -> Column:
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:
-    """Add ``env`` (before/after as JSON text, op, ts_ms, bad-JSON marker) and ``valid_json``."""
-    env = F.from_json("value", ENVELOPE, {"columnNameOfCorruptRecord": BAD_JSON, "mode": "PERMISSIVE"})
-    return (
-        messages.withColumn("env", env)
-        .withColumn("valid_json", F.col("value").isNotNull() & F.col(f"env.{BAD_JSON}").isNull())
-    )
+    """Add ``env`` (before/after as JSON text, op, ts_ms) and ``valid_json``.
+
+    ``ts_ms`` is NULL where it is no whole number; that does not make a message invalid.
+    """
+    # Text after a complete value would pass unnoticed; in a list it does not.
+    boxed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    only = F.try_variant_get(boxed, "$[0]", "variant").isNotNull() & F.try_variant_get(boxed, "$[1]", "variant").isNull()
+    parsed = messages.withColumn("env", F.from_json("value", ENVELOPE))
+    return parsed.withColumns({
+        "env": F.col("env").withField("ts_ms", F.col("env.ts_ms").try_cast("bigint")),
+        "valid_json": only,
+    })
 
 
 def image_column() -> Column:
@@ -98,12 +102,12 @@ def applicable_changes(messages: DataFrame, tables: list[str] | None = None) ->
 
 
 def changes_from_decoded(decoded: DataFrame) -> DataFrame:
-    """``applicable_changes`` for messages already passed through ``decode_envelope``."""
+    """``applicable_changes`` for messages already passed through ``decode_envelope``: all that need no quarantine."""
     return (
-        decoded.where(F.col("valid_json") & F.col("env.op").isin(VALID_OPS))
+        decoded.where(quarantine_reason().isNull())
         .select(
             table_name(F.col("topic")).alias("source_table"),
-            F.coalesce(F.get_json_object(image_column(), "$.id"), F.get_json_object("key", "$.id")).alias("id"),
+            F.get_json_object(image_column(), "$.id").alias("id"),
             "partition",
             "offset",
             F.col("env.op").alias("op"),
@@ -111,7 +115,6 @@ def changes_from_decoded(decoded: DataFrame) -> DataFrame:
             "ts",
             image_column().alias("image"),
         )
-        .where(F.col("id").isNotNull())
     )
 
 

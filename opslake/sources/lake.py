@@ -26,30 +26,24 @@ def register_tables(spark: SparkSession, database: str, location: str, suffix: s
             .select(F.lit(database).alias("database"), F.col("tableName").alias("table_name")))
 
 
-def load_current(cur, database: str, suffix: str = "_iceberg") -> None:
-    """Overwrite each registered lake table with the current rows of its source table."""
-    for table in specs.SOURCE_TABLES:
-        cur[table].write.insertInto(f"`{database}`.`{table}{suffix}`", overwrite=True)
-
-
 def write_clustered(df: DataFrame, path: str, time_col: str, sort_cols: list[str], partitions: int | None = None,
                     partition_col: str = "month", keep_partition_col: bool = True) -> None:
     """Monthly partitions, rows sorted by ``sort_cols`` inside each file for min/max skipping.
 
     Range partitioning on (month, sort columns) spreads a busy month over
-    many tasks instead of one. Dynamic overwrite replaces exactly the months
-    written, so a rerun never duplicates rows.
+    many tasks instead of one. The whole table is replaced, so a rerun neither
+    duplicates rows nor leaves a row in a month it has left.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     out = df.withColumn(partition_col, month_key(time_col)) if partition_col not in df.columns else df
     if keep_partition_col:
         out = out.withColumn(f"__{partition_col}", F.col(partition_col))
         part = f"__{partition_col}"
     else:
         part = partition_col
-    (out.repartitionByRange(n, partition_col, *sort_cols)
-     .sortWithinPartitions(partition_col, *sort_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    keys = [partition_col, *sort_cols]
+    ranged = out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
+    (ranged.sortWithinPartitions(*keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(part).parquet(path))
 
 
@@ -70,36 +64,59 @@ def write_layer(df: DataFrame, path: str, time_col: str, extra: list[str] | None
     out.write.mode("overwrite").partitionBy("__date", *copies.values()).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (a metadata listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    fs, p = _file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def has_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> bool:
+    """Whether any file below ``path`` has the suffix."""
+    fs, p = _file_system(spark, path)
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(suffix):
+            return True
+    return False
+
+
 def import_marts(spark: SparkSession, marts_root: str, warehouse: str, ledger: str) -> DataFrame:
     """Append rows of every mart Parquet file under ``marts_root/<table>/`` to ``warehouse/<table>``, once per file.
 
     Files are found recursively; the table is the first folder below the
     root, so files directly under the root are skipped, as are non-Parquet
-    files. ``ledger`` remembers imported files, so a rerun adds nothing.
+    files and folders without any. ``ledger`` remembers imported files, so a
+    rerun adds nothing. Each file's rows go to a partition of their own
+    (``__file``); an import that stopped before it reached the ledger writes
+    the same partitions again.
     Returns one row per table: files and rows imported by this call.
     """
-    try:
+    done = spark.createDataFrame([], "file_path string")
+    if path_exists(spark, ledger):
         done = spark.read.parquet(ledger).select("file_path")
-    except Exception:
-        done = spark.createDataFrame([], "file_path string")
     summary = []
     for table in list_subfolders(spark, marts_root):
+        if not has_files(spark, f"{marts_root}/{table}"):
+            continue
         src = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
                .parquet(f"{marts_root}/{table}").withColumn("file_path", F.col("_metadata.file_path")))
         cols = [c for c in src.columns if c != "file_path"]
         staged = src.join(done, "file_path", "left_anti").persist()
-        staged.select(*cols).write.mode("append").parquet(f"{warehouse}/{table}")
+        (staged.select(*cols, F.md5("file_path").alias("__file")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("__file").parquet(f"{warehouse}/{table}"))
         staged.select("file_path").distinct().write.mode("append").parquet(ledger)
         counts = staged.agg(F.countDistinct("file_path").alias("files"), F.count("*").alias("rows")).first()
         summary.append((table, int(counts["files"]), int(counts["rows"])))

@@ -17,11 +17,11 @@ rows costs one aggregate per round, not a quadratic join.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 10_000
-
 
 def default_id(*cols: str) -> Column:
     """A stable UUID-shaped id from the given columns, so a recomputed task yields the same id."""
@@ -56,11 +56,12 @@ def insert_ignore(existing: DataFrame, requests: DataFrame, order: list[str],
     """Rows of ``requests`` that insert without a key conflict, and the skipped rows with the key they hit.
 
     ``existing`` holds the table's current rows (at least the key columns).
-    NULL keys never collide. Verbatim repeated requests (same ``order``
-    values) are tried once, as a repeat always hits its own copy.
+    NULL keys never collide. Of verbatim repeated requests (same ``order``
+    values) one is tried; the others hit what it hit, or the row it inserted.
     """
     pk, uk = keys
-    req = requests.dropDuplicates(order).withColumn("__ord", F.struct(*order))
+    tries = requests.groupBy(*order).agg(F.count(F.lit(1)).cast("int").alias("__tries"))
+    req = requests.dropDuplicates(order).join(tries, order).withColumn("__ord", F.struct(*order))
     taken_pk, taken_uk = _held(existing, pk), _held(existing, uk)
     pre_pk = req.join(taken_pk, req[pk] == taken_pk["__v"], "left_semi").withColumn("__hit", F.lit(pk))
     rest = req.join(taken_pk, req[pk] == taken_pk["__v"], "left_anti")
@@ -69,7 +70,7 @@ def insert_ignore(existing: DataFrame, requests: DataFrame, order: list[str],
 
     inserted = req.limit(0).withColumn("__round", F.lit(0))
     skipped = pre_pk.unionByName(pre_uk).withColumn("__round", F.lit(0))
-    for rnd in range(1, MAX_ROUNDS + 1):
+    for rnd in count(1):
         if checkpoint:
             pending = pending.checkpoint()
         if pending.isEmpty():
@@ -93,5 +94,8 @@ def insert_ignore(existing: DataFrame, requests: DataFrame, order: list[str],
             inserted = inserted.checkpoint()
             skipped = skipped.checkpoint()
     cols = requests.columns
+    repeats = inserted.where(F.col("__tries") > 1).withColumn("__tries", F.col("__tries") - 1)
+    skipped = skipped.select(*cols, "__tries", F.col("__hit").alias("hit_key")).unionByName(
+        repeats.select(*cols, "__tries", F.lit(pk).alias("hit_key")))
     return (inserted.select(*cols),
-            skipped.select(*cols, F.col("__hit").alias("hit_key")))
+            skipped.withColumn("__tries", F.explode(F.sequence(F.lit(1), "__tries"))).drop("__tries"))

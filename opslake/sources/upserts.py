@@ -45,14 +45,18 @@ def snapshot_changes(current: DataFrame, table: str) -> DataFrame:
 
 
 def diff_rows(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """Full outer join of two states on ``key``, kept where the rows differ (NULL equals NULL).
+    """Full outer join of two states on ``key``, kept where the rows differ (NULL equals NULL, in keys too).
 
     Adds ``__in_old`` and ``__in_new`` flags; fields come back prefixed ``o_`` and ``n_``.
     """
     cols = [c for c in new.columns if c not in key]
-    o = old.select(*key, *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("__in_old"))
-    n = new.select(*key, *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("__in_new"))
-    j = o.join(n, key, "full")
+    o = old.select(*[F.col(k).alias(f"__o_{k}") for k in key], *[F.col(c).alias(f"o_{c}") for c in cols],
+                   F.lit(True).alias("__in_old"))
+    n = new.select(*[F.col(k).alias(f"__n_{k}") for k in key], *[F.col(c).alias(f"n_{c}") for c in cols],
+                   F.lit(True).alias("__in_new"))
+    same_key = reduce(lambda a, b: a & b, [F.col(f"__o_{k}").eqNullSafe(F.col(f"__n_{k}")) for k in key])
+    j = o.join(n, same_key, "full").select(*[F.coalesce(f"__o_{k}", f"__n_{k}").alias(k) for k in key],
+                                           *o.columns[len(key):], *n.columns[len(key):])
     same = reduce(lambda a, b: a & b, [F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")) for c in cols], F.lit(True))
     both = F.col("__in_old").isNotNull() & F.col("__in_new").isNotNull()
     return j.where(~(both & same))

@@ -36,6 +36,8 @@ ENUMS: dict[str, list[str]] = {
 TERRAIN_TYPES = ["mountain", "desert", "urban", "forest", "swamp"]
 CLASSIFICATIONS = ["unclassified", "confidential", "secret", "top_secret"]
 SENSOR_STATUSES = ["active", "inactive", "degraded"]
+TARGET_TYPES = ["missile", "aircraft", "tank", "ship", "drone"]
+TARGET_INTENTS = ["attack", "recon", "retreat", "unknown"]
 ROE_RULES = ["no_collateral", "restrict_airspace", "engage_foe_only", "minimize_civilian_risk"]
 COMMAND_ACTIONS = ["Engage target", "Hold position", "Retreat", "Recon area"]
 
@@ -72,6 +74,9 @@ class TableSpec:
     references: list[tuple[str, str]] = field(default_factory=list)
     enums: dict[str, str] = field(default_factory=dict)
     vocab: dict[str, list[str]] = field(default_factory=dict)
+    # Further vocabularies that only the silver layer enforces, and columns it only puts in lower case.
+    silver_vocab: dict[str, list[str]] = field(default_factory=dict)
+    silver_labels: list[str] = field(default_factory=list)
     ranges: list[Range] = field(default_factory=list)
     downstream_drop: list[str] = field(default_factory=list)
     dimension: bool = False
@@ -128,6 +133,7 @@ TABLES: dict[str, TableSpec] = {
             unique=["target_id"],
             enums={"domain": "domain_type", "threat_level": "threat_level", "iff_status": "iff_status"},
             vocab={"classification": CLASSIFICATIONS},
+            silver_vocab={"target_type": TARGET_TYPES, "estimated_intent": TARGET_INTENTS},
             dimension=True,
         ),
         TableSpec(
@@ -152,12 +158,15 @@ TABLES: dict[str, TableSpec] = {
             references=[("unit_id", "units")],
             enums={"effective_domain": "domain_type"},
             ranges=[Range("hit_probability", "0", "1"), Range("range_km", "0", None, low_open=True)],
+            silver_labels=["type"],
             dimension=True,
         ),
         TableSpec(
             "sensors",
             [("unit_id", STRING), ("sensor_type", STRING), ("range_km", D4), ("status", STRING)],
             references=[("unit_id", "units")],
+            silver_vocab={"status": SENSOR_STATUSES},
+            silver_labels=["sensor_type"],
             dimension=True,
         ),
         TableSpec(

@@ -20,7 +20,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
+    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT:
         return "<null>"
     if isinstance(v, (bool, np.bool_)):
         return str(bool(v))

@@ -97,3 +97,27 @@ def test_apply_changelog_is_order_free(spark):
     ch = applicable_changes(spark.createDataFrame(rows, SCHEMA))
     (r,) = apply_changelog(ch).collect()
     assert r.offset == 9
+
+
+def test_odd_messages_made_up_for_the_test_follow_one_rule(spark):
+    good = {"id": "a", "name": "A1"}
+    values = [
+        json.dumps({"after": good, "op": "c", "ts_ms": "5"}),
+        json.dumps({"before": good, "op": "u", "ts_ms": 6}),
+        "123",
+        "[]",
+        json.dumps({"after": good, "op": "c", "ts_ms": 7}) + " trailing",
+    ]
+    rows = [("opsdb.raw.units", 0, i, '{"id":"a"}', v, BASE) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, SCHEMA)
+    reasons = decode_envelope(messages).select("offset", "env.ts_ms", quarantine_reason().alias("r")).orderBy("offset").collect()
+    assert [(r.ts_ms, r.r) for r in reasons[:4]] == [(5, None), (6, "missing_image"), (None, "bad_op"), (None, "bad_op")]
+    assert reasons[4].r == "invalid_json"
+    assert [(r.id, r.offset) for r in apply_changelog(applicable_changes(messages)).collect()] == [("a", 0)]
+
+
+def test_diff_matches_null_keys(spark):
+    old = spark.createDataFrame([("t", None, 1), ("u", None, 1)], "target_id string, region_id string, v int")
+    new = spark.createDataFrame([("t", None, 1), ("u", None, 2)], "target_id string, region_id string, v int")
+    changed = upserts.mart_changes(old, new, ["target_id", "region_id"]).collect()
+    assert [tuple(r) for r in changed] == [("u", None, 2, False)]

@@ -38,7 +38,20 @@ def test_clustered_rerun_replaces(spark):
     back = lake.read_clustered(spark, f"{root}/t")
     assert back.count() == 2
     assert sorted(r.month for r in back.collect()) == [202606, 202607]
-    assert sorted(os.listdir(f"{root}/t"))[:2] == ["__month=202606", "__month=202607"]
+    assert sorted(x for x in os.listdir(f"{root}/t") if x.startswith("__month")) == ["__month=202606", "__month=202607"]
+    moved = df.withColumn("timestamp", F.lit(datetime(2026, 7, 2)))
+    lake.write_clustered(moved, f"{root}/t", "timestamp", ["region_id", "engagement_id", "timestamp"])
+    assert [r.month for r in lake.read_clustered(spark, f"{root}/t").collect()] == [202607, 202607]
+
+
+def test_import_skips_empty_folders_and_repeats_a_broken_run_safely(spark):
+    root = tempfile.mkdtemp(prefix="opslake-import-")
+    os.makedirs(f"{root}/marts/empty")
+    spark.range(5).write.parquet(f"{root}/marts/full")
+    lake.import_marts(spark, f"{root}/marts", f"{root}/warehouse", f"{root}/ledger")
+    again = lake.import_marts(spark, f"{root}/marts", f"{root}/warehouse", f"{root}/second-ledger")
+    assert [(r.table_name, r.rows) for r in again.collect()] == [("full", 5)]
+    assert spark.read.parquet(f"{root}/warehouse/full").count() == 5
 
 
 def test_retention_keeps_a_row_exactly_thirty_days_old(spark):

@@ -40,7 +40,7 @@ def test_chained_collisions(spark):
     got, skipped = insert_ignore(spark.createDataFrame(existing, "id string, target_id string"),
                                  spark.createDataFrame(reqs, SCHEMA), ["batch_no", "seq"])
     assert sorted(r.id for r in got.collect()) == sorted(sequential(existing, rows))
-    assert got.count() + skipped.count() == len({(r[2], r[3]) for r in reqs})
+    assert got.count() + skipped.count() == len(reqs)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -61,3 +61,12 @@ def test_defaults_fill_only_missing_and_are_stable(spark):
     b = {r.seq: r for r in apply_defaults(df, ["batch_no", "seq"]).collect()}
     assert a[3].id == "keep" and a[3].ingest_timestamp == BASE
     assert a[2].id == b[2].id and len(a[2].id) == 36 and a[2].ingest_timestamp is not None
+
+
+def test_a_long_chain_of_conflicts_is_settled(spark):
+    """Each request collides with the one before it, so that every other one is inserted."""
+    reqs = [(f"i{k // 2}", f"T{(k + 1) // 2}", 0, k) for k in range(24)]
+    rows = [dict(zip(["id", "target_id", "batch_no", "seq"], r)) for r in reqs]
+    got, skipped = insert_ignore(spark.createDataFrame([], "id string, target_id string"), spark.createDataFrame(reqs, SCHEMA), ["batch_no", "seq"])
+    assert sorted(r.id for r in got.collect()) == sorted(sequential([], rows))
+    assert got.count() + skipped.count() == 24

@@ -69,3 +69,24 @@ def test_accepted_plus_rejected_is_input(spark, odd):
         ids = [r.id for r in acc.select("id").collect()] + [r.id for r in rej.select("id").collect()]
         assert sorted(ids) == sorted(r.id for r in cur[t].select("id").collect()), t
         assert rej.where(F.size("reasons") == 0).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["targets", "users", "weapons", "sensors", "cyber_ew_events", "engagement_events", "roe_updates"])
+def test_silver_accepts_or_rejects_every_row(spark, request, folder, name):
+    cur = current_tables(spark, request.getfixturevalue(folder), [name])
+    accepted, rejected = silver.silver_split(cur, name)
+    rows = accepted.toPandas()
+    assert len(rows) + rejected.count() == cur[name].count()
+    assert not {"src", "ingest_timestamp", "track_id"} & set(rows.columns)
+    for column in specs.spec(name).unique:
+        assert rows[column].dropna().is_unique
+    for column, labels in {**specs.spec(name).vocab, **specs.spec(name).silver_vocab}.items():
+        assert set(rows[column].dropna()) <= set(labels)
+
+
+def test_names_claimed_twice_are_all_rejected(spark):
+    users = table(spark, "users", [{"id": "1", "username": "ann"}, {"id": "2", "username": "ann"}, {"id": "3", "username": "Ann"}, {"id": "4"}, {"id": "5"}])
+    accepted, rejected = q.split_silver(users, "users", {})
+    assert sorted(r.id for r in accepted.collect()) == ["3", "4", "5"]
+    assert [r.reasons for r in rejected.collect()] == [["unique:username"]] * 2

@@ -39,6 +39,12 @@ CASES = [
     (silver.silver_supply_status, silver_sql.SILVER_SUPPLY_STATUS_SQL),
     (silver.silver_alerts, silver_sql.SILVER_ALERTS_SQL),
     (silver.silver_commands, silver_sql.SILVER_COMMANDS_SQL),
+    (silver.silver_targets, silver_sql.SILVER_TARGETS_SQL),
+    (silver.silver_users, silver_sql.SILVER_USERS_SQL),
+    (silver.silver_weapons, silver_sql.SILVER_WEAPONS_SQL),
+    (silver.silver_sensors, silver_sql.SILVER_SENSORS_SQL),
+    (silver.silver_cyber_ew_events, silver_sql.SILVER_CYBER_EW_EVENTS_SQL),
+    (silver.silver_engagement_events, silver_sql.SILVER_ENGAGEMENT_EVENTS_SQL),
     (silver.clean_unit_names, silver_sql.CLEAN_UNIT_NAMES_SQL),
     (silver.detection_headings, silver_sql.DETECTION_HEADINGS_SQL),
     (silver.conform_cyber_ew_events, silver_sql.CONFORM_CYBER_EW_EVENTS_SQL),

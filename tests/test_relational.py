@@ -57,3 +57,10 @@ def test_conform_schema_and_json_field(spark):
     j = df.select(json_field("doc", "$.a.b", "timestamp").alias("t"), json_field("doc", "$.n", "int").alias("n"),
                   json_field("doc", "$.zz").alias("z")).first()
     assert (j.t.year, j.n, j.z) == (2026, 7, None)
+
+
+def test_ranks_are_gapless_over_many_rows_with_a_payload(spark):
+    rows = spark.range(1_200_000).select("id", F.xxhash64("id").alias("score"), F.repeat(F.lit("x"), 40).alias("payload"))
+    ranked = rel.rank_rows(rows, [F.col("score"), F.col("id")], partitions=16)
+    found = ranked.agg(F.countDistinct("rank").alias("different"), F.min("rank").alias("least"), F.max("rank").alias("most")).first()
+    assert tuple(found) == (1_200_000, 1, 1_200_000)

@@ -172,3 +172,12 @@ def test_compat_gives_legacy_semantics(spark):
     assert one(marts.logistics_readiness(logistics_tables(spark), compat=True)).event_time is None
     r = one(marts.engagement_analysis(engagement_tables(spark, EARLY), compat=True))
     assert (r.adjusted_hit_probability, r.impact_factor) == (Decimal("0.72"), Decimal("0.64"))
+
+
+def test_a_huge_reading_counts_and_spares_other_rows(spark):
+    t = strength_tables(spark)
+    t["weapons"] = tables(spark, weapons=[
+        {"id": "w1", "unit_id": "u1", "range_km": 150_000_000, "hit_probability": 0.8},
+        {"id": "w2", "unit_id": "u1", "range_km": 100, "hit_probability": 0.8}])["weapons"]
+    found = {r.weapon_id: r.effective_range_km for r in marts.effective_unit_strength(t).collect()}
+    assert found == {"w1": Decimal("120000000"), "w2": Decimal("80")}
