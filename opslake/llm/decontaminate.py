@@ -165,6 +165,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     The benchmark is cut into blocks of bounded size, each collected and sent
     to the tasks in turn, so that its size limits neither driver nor tasks.
     """
+    return _search(docs, benchmark, window, block_bytes)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, max_coverage: float | None = None) -> DataFrame:
+    """``find_leaks``, or with ``max_coverage`` what is left without the leaks, in the same pass over the texts."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
@@ -173,10 +178,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).collect()
         chosen = docs.sparkSession.sparkContext.broadcast(tuple(sorted((r.name, r.text.encode()) for r in rows)))
-        found = map_batches(found, _matcher(chosen, schema.names.index("text"), window), schema)
+        matcher = _matcher(chosen, schema.names.index("text"), window)
         if block + 1 < blocks:
-            found = stored(found, "leaks")
-    return found
+            found = stored(map_batches(found, matcher, schema), "leaks")
+    if max_coverage is None:
+        return map_batches(found, matcher, schema)
+    clean = lambda batches: (without_leaks(batch, max_coverage) for batch in matcher(batches))
+    return map_batches(found, clean, StructType(schema.fields[:-1]))
 
 
 def _matcher(items: Broadcast, text_column: int, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -207,21 +215,19 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, max_coverage: float = MA
 
     Documents without a leak stay as they are, and the columns are those of ``docs``.
     """
-    found = find_leaks(docs, benchmark, window)
-    kept = found.where(leaked_words() <= max_coverage * F.col("leaks.n_words"))
-    columns = [c for c in found.columns if c != "leaks"]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [
-                text if text is None or not leaks["spans"] else without_spans(text, [(x["first"], x["last"]) for x in leaks["spans"]])
-                for text, leaks in zip(batch.column("text").to_pylist(), batch.column("leaks").to_pylist(), strict=True)
-            ]
-            rest = [pa.array(texts, batch.schema.field("text").type) if c == "text" else batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays(rest, columns)
-
-    clean = map_batches(kept, cut, StructType([f for f in found.schema if f.name != "leaks"]))
-    return clean.select(*[c for c in docs.columns if c != "leaks"])
+    return _search(docs, benchmark, window, BLOCK_BYTES, max_coverage).select([c for c in docs.columns if c.lower() != "leaks"])
+
+
+def without_leaks(batch: pa.RecordBatch, max_coverage: float) -> pa.RecordBatch:
+    """Cut the spans of the last column, ``leaks``, out of ``text``, and drop rows with too many of them."""
+    texts, kept = [], []
+    for text, leaks in zip(batch.column("text").to_pylist(), batch.column("leaks").to_pylist(), strict=True):
+        spans = [(x["first"], x["last"]) for x in leaks["spans"]]
+        kept.append(sum(last - first for first, last in spans) <= max_coverage * leaks["n_words"])
+        texts.append(without_spans(text, spans) if spans else text)
+    names = batch.schema.names[:-1]
+    columns = [pa.array(texts, batch.schema.field("text").type) if c == "text" else batch.column(c) for c in names]
+    return pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept, pa.bool_()))
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
