@@ -3,6 +3,7 @@
     python -m opslake logistics_readiness /data/feeds --out /data/gold/logistics_readiness
     python -m opslake --list
 
+Streaming jobs resume from ``--state`` and can read Kafka with ``--kafka``.
 Without ``--out`` the first rows are printed. The job reads the feed tables
 (``change_events``, ``mart_upserts``, ``target_requests``) under the given folder.
 """
@@ -15,6 +16,7 @@ import sys
 from opslake.plans import analytics, cdc, gold, lookups, serving, silver, warehouse
 from opslake.session import build_session
 from opslake.streaming import jobs as streaming
+from opslake.streaming.source import read_kafka_changes
 
 MODULES = [gold, cdc, lookups, silver, serving, warehouse, analytics, streaming]
 # Functions of (spark, root, ...) that are building blocks rather than jobs.
@@ -45,6 +47,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the cluster's")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--state", help="streaming jobs: folder to resume from and keep state in")
+    parser.add_argument("--max-messages", type=int, help="streaming jobs: most messages in a micro-batch")
+    parser.add_argument("--kafka", help="streaming jobs: read the capture topics of these bootstrap servers")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -55,7 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job or missing folder: {args.job}")
     spark = build_session(args.master)
-    result = jobs[args.job](spark, args.root)
+    options = {"state": args.state, "max_messages": args.max_messages}
+    if args.kafka:
+        options["source"] = read_kafka_changes(spark, args.kafka, max_messages=args.max_messages or streaming.DEFAULT_MAX_MESSAGES)
+    result = jobs[args.job](spark, args.root, **{k: v for k, v in options.items() if v is not None})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
         print(f"wrote {args.out}")
