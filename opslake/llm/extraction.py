@@ -27,8 +27,8 @@ from opslake.llm.boosting import BoostedTrees
 from opslake.llm.corpus import map_batches
 from opslake.llm.dom import Nodes
 
-#: Training takes at most this many pages, none longer than so many characters.
-SAMPLE_PAGES = 250
+#: Training takes about this many pages, none longer than so many characters.
+SAMPLE_PAGES = 500
 SAMPLE_CHARACTERS = 30_000
 LAYOUTS = 4
 #: Paragraphs in the longest new layouts.
@@ -99,7 +99,9 @@ def new_layout(main: list[str], other: list[str], source: random.Random) -> str:
 def train(pages: DataFrame, documents: int = SAMPLE_PAGES) -> BoostedTrees | None:
     """Fit the trees on a bounded sample of pages that mark their main text; None without any."""
     usable = pages.where(F.length("html") <= SAMPLE_CHARACTERS).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    return fit([r.html for r in usable.select("html").orderBy(F.xxhash64("html"), "html").limit(documents).collect()])
+    share = min(1.0, documents / max(1, usable.count()))
+    chosen = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < int(share * (1 << 30))
+    return fit(sorted(r.html for r in usable.where(chosen).select("html").collect()))
 
 
 def fit(sample: list[str]) -> BoostedTrees | None:
@@ -112,7 +114,8 @@ def fit(sample: list[str]) -> BoostedTrees | None:
         main, other = [t for t, m in texts if m], [t for t, m in texts if not m]
         for _ in range(LAYOUTS if main else 0):
             size = source.randint(1, len(main)) if source.random() < 0.93 else source.randint(50, LONG_PAGE)
-            nodes.add_page(new_layout(source.choices(main, k=size), other, source))
+            chosen = sorted(main, key=len)[:2] if source.random() < 0.2 else source.choices(main, k=size)
+            nodes.add_page(new_layout(chosen, other, source))
     if not sample:
         return None
     labels, up = labels_of(nodes), np.array(nodes.parent)
