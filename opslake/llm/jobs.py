@@ -83,3 +83,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     found = extraction.extract_main_text(pages, extraction.train(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed id matrices with cumulative segment lengths and position resets."""
+    return packing.packed_sequences(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file())
