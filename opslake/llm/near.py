@@ -7,9 +7,13 @@ kept. Two documents share a coordinate with the probability of their Jaccard
 similarity, and a document needs few darts however long it is.
 
 Documents that agree in a band of coordinates meet in a bucket. There, each is
-tied to its most similar members and to the most central one, so that the
-number of ties grows with the documents, not with their pairs. Ties are then
-checked on the whole texts, and connected documents form a class.
+first tied to its most similar members and to the most central one. Ties are
+checked on the whole texts, and connected documents form a class. This joins
+most copies at a cost that grows with the documents, not with their pairs.
+
+Then every bucket whose members are not all in one class is searched in full:
+all pairs of members from different classes are compared, and the likely ones
+are checked on the whole texts as well.
 """
 
 from __future__ import annotations
@@ -28,8 +32,10 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 COORDINATES = BANDS * ROWS
-#: Members of a bucket compared with each other at once; larger buckets are dealt into parts, differently in each band.
+#: Members of a bucket compared at once; larger buckets are dealt into parts, and then differently in each band.
 PART = 400
+#: Documents of a part whose whole texts a task holds at once are about one in so many.
+TEXT_DEALS = 4
 #: Ties below this estimated similarity are not worth a check: four standard errors under the limit.
 LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
 TIES = 3
@@ -156,29 +162,39 @@ def tie_small_parts(ids: np.ndarray, marks: np.ndarray, parts: np.ndarray, small
     return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
 
 
-def tie_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie the members of each part; rows (``part``, ``doc_id``, ``marks``) come ordered by part."""
+def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables that hold whole parts, and where each part begins in them; rows come ordered by their first column, the part."""
     rest: list[pa.RecordBatch] = []
 
-    def ties(table: pa.Table) -> pa.RecordBatch:
-        parts, ids = table["part"].to_numpy(), table["doc_id"].to_numpy()
-        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), "<u2").reshape(len(ids), COORDINATES)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(parts)) + 1, [len(parts)]])
-        sizes = np.diff(first)
-        found = [tie_small_parts(ids, marks, parts, np.repeat(sizes <= TIES + 1, sizes))]
-        found += [tie_members(ids[a : a + n], marks[a : a + n]) for a, n in zip(first[:-1], sizes, strict=True) if n > TIES + 1]
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+    def joined(found: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(found)
+        return table, np.concatenate([[0], np.flatnonzero(np.diff(table.column(0).to_numpy())) + 1, [len(table)]])
 
     for batch in batches:
         parts = batch.column(0).to_numpy()
         last = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0
         if last or (rest and len(parts) and rest[-1].column(0)[-1].as_py() != parts[0]):
-            yield ties(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+            yield joined([*rest, batch.slice(0, last)])
             rest = []
         rest.append(batch.slice(last))
     if sum(map(len, rest)):
-        yield ties(pa.Table.from_batches(rest))
+        yield joined(rest)
+
+
+def marks_of(table: pa.Table) -> np.ndarray:
+    """The coordinates in the column ``marks``, a row for each document."""
+    return np.frombuffer(b"".join(table["marks"].to_pylist()), "<u2").reshape(len(table), COORDINATES)
+
+
+def tie_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie the members of each part; rows (``part``, ``doc_id``, ``marks``) come ordered by part."""
+    for table, first in whole_parts(batches):
+        parts, ids, marks = table["part"].to_numpy(), table["doc_id"].to_numpy(), marks_of(table)
+        sizes = np.diff(first)
+        found = [tie_small_parts(ids, marks, parts, np.repeat(sizes <= TIES + 1, sizes))]
+        found += [tie_members(ids[a : a + n], marks[a : a + n]) for a, n in zip(first[:-1], sizes, strict=True) if n > TIES + 1]
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
 
 def candidate_ties(signed: DataFrame) -> DataFrame:
@@ -191,6 +207,85 @@ def candidate_ties(signed: DataFrame) -> DataFrame:
     return map_batches(members.repartition("part").sortWithinPartitions("part"), tie_parts, "a long, b long").distinct()
 
 
+def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All likely pairs of each block whose documents are in different classes.
+
+    Rows (``block``, ``side``, ``doc_id``, ``class_id``, ``marks``) come ordered
+    by block. A block compares its two sides, or a single side with itself.
+    """
+    for table, first in whole_parts(batches):
+        sides, ids, classes, marks = table["side"].to_numpy(), table["doc_id"].to_numpy(), table["class_id"].to_numpy(), marks_of(table)
+        for start, end in zip(first[:-1], first[1:], strict=True):
+            rows = np.arange(start, end)
+            one, other = rows[sides[start:end] == 0], rows[sides[start:end] == 1]
+            alone = not len(other)
+            other = one if alone else other
+            alike = np.zeros((len(one), len(other)), np.uint8)
+            for coordinate in marks.T:
+                alike += coordinate[one][:, None] == coordinate[other]
+            likely = (alike >= LEAST_ESTIMATE * COORDINATES) & (classes[one][:, None] != classes[other])
+            x, y = np.nonzero(np.triu(likely) if alone else likely)
+            a, b = ids[one[x]], ids[other[y]]
+            block = np.full(len(a), table["block"][int(start)].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(block)], ["a", "b", "block"])
+
+
+def open_pairs(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """All likely pairs (``a`` > ``b``) that share a bucket but no class yet, each with one ``block`` in which it was found.
+
+    Buckets of up to ``TIES`` + 1 members are left out: all their pairs are ties already.
+    """
+    known = signed.join(classes, signed["doc_id"] == classes["member"], "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "bands")
+    placed = known.select("doc_id", "class_id", F.explode("bands").alias("bucket"))
+    mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    mixed = mixed.where((F.col("members") > TIES + 1) & (F.col("low") < F.col("high"))).select("bucket")
+    members = stored(placed.join(mixed, "bucket"), "open-members")
+    part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("members") / PART)))
+    placed_in = members.select("doc_id", "class_id", part.alias("block"), F.lit(0).alias("side"))
+    sides = stored(placed_in, "open-blocks")
+    rows = sides.join(signed.select("doc_id", "marks"), "doc_id").select("block", "side", "doc_id", "class_id", "marks")
+    found = map_batches(rows.repartition("block").sortWithinPartitions("block"), compare_blocks, "a long, b long, block long")
+    return found.groupBy("a", "b").agg(F.min("block").alias("block"))
+
+
+def check_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each block whose whole texts reach the similarity.
+
+    Rows (``block``, ``doc_id``, ``others``, ``text``) come ordered by block;
+    ``others`` are the documents with which to compare this one.
+    """
+    for table, first in whole_parts(batches):
+        ids, others = table["doc_id"].to_pylist(), table["others"].to_pylist()
+        for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+            sets = {}
+            for i, text in zip(range(start, end), table["text"].slice(start, end - start).cast(pa.binary()), strict=True):
+                data = np.frombuffer(text.as_py(), np.uint8)
+                sets[ids[i]] = run_sets(data, np.array([0, len(data)]))[0]
+            good = [(ids[i], b) for i in range(start, end) for b in others[i] if similar(sets[ids[i]], sets[b])]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in good], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def similar(one: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY) -> bool:
+    """Whether two ordered sets have at least this Jaccard similarity."""
+    if min(len(one), len(other)) < similarity * max(len(one), len(other)) - 1e-9:
+        return False
+    both = np.sort(np.concatenate([one, other]), kind="stable")
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common >= similarity * (len(both) - common) - 1e-9
+
+
+def checked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose whole texts reach the similarity; a text is read once for all its pairs in a block."""
+    deal = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(TEXT_DEALS))
+    dealt = pairs.select("a", "b", F.xxhash64("block", deal("a"), deal("b")).alias("block"))
+    sides = dealt.select("block", F.col("a").alias("doc_id"), F.col("b").alias("other"))
+    sides = sides.unionAll(dealt.select("block", F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("other")))
+    wanted = sides.groupBy("block", "doc_id").agg(F.collect_list("other").alias("others"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = wanted.join(texts, "doc_id").select("block", "doc_id", "others", "text")
+    return map_batches(rows.repartition("block").sortWithinPartitions("block"), check_blocks, "a long, b long")
+
+
 def checked_ties(ties: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The ties whose whole texts reach the similarity."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -242,7 +337,11 @@ def near_classes(docs: DataFrame) -> DataFrame:
     named = signed.where((F.col("content") != NO_RUNS) & F.col("doc_id").isNotNull())
     sets = named.groupBy("content").agg(F.min("doc_id").alias("first"))
     ones = stored(signed.join(sets.select(F.col("first").alias("doc_id"), "content"), ["doc_id", "content"]).dropDuplicates(["doc_id"]), "distinct-signatures")
-    ties = connected(checked_ties(candidate_ties(ones), docs))
+    tried = stored(candidate_ties(ones), "tried-ties")
+    first = connected(checked_ties(tried, docs))
+    left = stored(open_pairs(ones, first).join(tried, ["a", "b"], "left_anti"), "open-pairs")
+    links = checked_pairs(left, docs).unionAll(first.select(F.col("member").alias("a"), F.col("root").alias("b")))
+    ties = connected(links)
     roots = sets.join(ties, sets["first"] == ties["member"], "left").select("content", F.coalesce("root", "first").alias("class_id"))
     known = signed.select("doc_id", "content").distinct()
     found = known.join(roots, "content", "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))

@@ -2,6 +2,8 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from opslake.llm import near
 
@@ -68,6 +70,24 @@ def test_a_large_family_stays_together(documents):
     assert {r.class_id for r in near.near_classes(documents(rows)).collect()} == {0}
 
 
+@pytest.fixture
+def one_bucket(monkeypatch):
+    """All documents meet in one bucket, and nowhere else."""
+    signatures = near.signatures
+    monkeypatch.setattr(near, "signatures", lambda docs: signatures(docs).withColumn("bands", F.array(F.lit(7).cast("long"))))
+
+
+def test_one_link_joins_two_close_families(documents, one_bucket):
+    """Each end of the only link has many closer relatives."""
+    edited = lambda places, copy: " ".join(f"b{i}" if i in places else f"c{copy}" if i == 3 + 10 * copy else f"w{i}" for i in range(400))
+    edits = range(7, 400, 33)
+    rows = [(i, edited((), i)) for i in range(30)] + [(i, edited(edits, i)) for i in range(30, 38)]
+    assert set(classes(rows).values()) == {0, 30}
+    rows += [(50, edited(edits[:2], 50)), (51, edited(edits[:10], 51))]
+    assert set(classes(rows).values()) == {0}
+    assert {r.class_id for r in near.near_classes(documents(rows)).collect()} == {0}
+
+
 def test_run_sets_and_estimates():
     texts = [" ".join(f"w{i}" for i in range(a, a + 500)) for a in (0, 25, 1000)] + ["", "one two", "a b c d e a b c d e"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
