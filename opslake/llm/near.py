@@ -32,7 +32,7 @@ RUN_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 COORDINATES = BANDS * ROWS
-#: Members of a bucket compared at once; larger buckets are dealt into parts, and then differently in each band.
+#: Members of a bucket compared at once; larger buckets are dealt into parts, and then every part meets every other.
 PART = 400
 #: Documents of a part whose whole texts a task holds at once are about one in so many.
 TEXT_DEALS = 4
@@ -240,8 +240,19 @@ def open_pairs(signed: DataFrame, classes: DataFrame) -> DataFrame:
     mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     mixed = mixed.where((F.col("members") > TIES + 1) & (F.col("low") < F.col("high"))).select("bucket")
     members = stored(placed.join(mixed, "bucket"), "open-members")
-    part = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("members") / PART)))
-    placed_in = members.select("doc_id", "class_id", part.alias("block"), F.lit(0).alias("side"))
+    #: A large class has parts of its own, which need not meet each other; members of small classes share parts.
+    sizes = members.groupBy("bucket", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    shared = sizes.groupBy("bucket").agg(F.sum(F.when(F.col("n") <= PART, F.col("n"))).alias("shared"))
+    large = F.col("n") > PART
+    deals = sizes.join(shared, "bucket").select("bucket", "class_id", F.when(large, F.col("class_id")).alias("own"), F.ceil(F.when(large, F.col("n")).otherwise(F.col("shared")) / PART).alias("deals"))
+    part = F.xxhash64("bucket", F.xxhash64("own"), F.pmod(F.xxhash64("doc_id", "bucket"), "deals"))
+    dealt = members.join(deals, ["bucket", "class_id"]).select("bucket", "doc_id", "class_id", "own", part.alias("part"))
+    parts = stored(dealt.select("bucket", "own", "part").distinct(), "open-parts")
+    others = parts.select("bucket", F.col("own").alias("other_own"), F.col("part").alias("other"))
+    meet = (F.col("part") <= F.col("other")) & F.coalesce(F.col("own") != F.col("other_own"), F.lit(True))
+    blocks = parts.join(others, "bucket").where(meet).select("part", "other", F.xxhash64("part", "other").alias("block"))
+    sides = blocks.select("part", "block", F.lit(0).alias("side")).unionAll(blocks.where("part < other").select("other", "block", F.lit(1)))
+    placed_in = dealt.join(sides, "part").select("doc_id", "class_id", "block", "side")
     sides = stored(placed_in, "open-blocks")
     rows = sides.join(signed.select("doc_id", "marks"), "doc_id").select("block", "side", "doc_id", "class_id", "marks")
     found = map_batches(rows.repartition("block").sortWithinPartitions("block"), compare_blocks, "a long, b long, block long")

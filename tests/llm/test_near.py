@@ -88,6 +88,12 @@ def test_one_link_joins_two_close_families(documents, one_bucket):
     assert {r.class_id for r in near.near_classes(documents(rows)).collect()} == {0}
 
 
+def test_pairs_in_different_parts_of_a_bucket(documents, one_bucket):
+    """Many more texts than a part holds, each with one near copy."""
+    rows = [(i, " ".join(f"w{i % 600}.{k}" for k in range(60 + i // 600))) for i in range(1200)]
+    assert {r.doc_id: r.class_id for r in near.near_classes(documents(rows)).collect()} == {i: i % 600 for i in range(1200)}
+
+
 def test_run_sets_and_estimates():
     texts = [" ".join(f"w{i}" for i in range(a, a + 500)) for a in (0, 25, 1000)] + ["", "one two", "a b c d e a b c d e"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
