@@ -8,7 +8,8 @@ part that is dropped.
 Pages whose main text stands in an ``article`` or ``main`` element teach the
 trees. Since real pages differ more than any sample, each of these pages is
 also laid out anew several times, with its own text between other menus,
-sidebars, notices, forms and comments, and under other names or none.
+sidebars, notices, forms and comments, and under other names or none. Where no
+page marks its main text, the trees learn from such new layouts alone.
 """
 
 from __future__ import annotations
@@ -96,28 +97,61 @@ def new_layout(main: list[str], other: list[str], source: random.Random) -> str:
     return f"<html><body>{''.join(before)}{body}{''.join(after)}</body></html>"
 
 
+def sample_pages(pages: DataFrame, documents: int) -> list[str]:
+    """The distinct pages with the smallest hashes."""
+    hashed = pages.select("html", F.xxhash64("html").alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(documents).agg(F.max("hash")).first()[0]
+    return sorted(r.html for r in hashed.where(F.col("hash") <= last).select("html").distinct().collect()) if last is not None else []
+
+
 def train(pages: DataFrame, documents: int = SAMPLE_PAGES) -> BoostedTrees | None:
-    """Fit the trees on a bounded sample of pages that mark their main text; None without any."""
-    usable = pages.where(F.length("html") <= SAMPLE_CHARACTERS).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    share = min(1.0, documents / max(1, usable.count()))
-    chosen = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < int(share * (1 << 30))
-    return fit(sorted(r.html for r in usable.where(chosen).select("html").collect()))
+    """Fit the trees on a bounded sample of pages, those that mark their main text if there are any; None without any text."""
+    marked = pages.where(F.length("html") <= SAMPLE_CHARACTERS).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
+    trees = fit(sample_pages(marked, documents))
+    return trees or fit_unmarked(sample_pages(pages.select(F.substring("html", 1, SAMPLE_CHARACTERS).alias("html")).where("html <> ''"), documents))
 
 
 def fit(sample: list[str]) -> BoostedTrees | None:
     """Fit the trees to pages with marked main text, and to new layouts of their texts."""
     source, nodes = random.Random(1), Nodes()
+    layouts = layouts_of(sample)
+    marked = False
     for html in sample:
         before = len(nodes.text)
         nodes.add_page(MAIN.sub(r"<\1 data-main", html))
         texts = [(t, m) for t, m in zip(nodes.text[before:], nodes.mark[before:], strict=True) if t]
         main, other = [t for t, m in texts if m], [t for t, m in texts if not m]
-        for _ in range(LAYOUTS if main else 0):
-            size = source.randint(1, len(main)) if source.random() < 0.93 else source.randint(50, LONG_PAGE)
-            chosen = sorted(main, key=len)[:2] if source.random() < 0.2 else source.choices(main, k=size)
-            nodes.add_page(new_layout(chosen, other, source))
-    if not sample:
-        return None
+        marked = marked or bool(main)
+        add_layouts(nodes, main, other, layouts, source)
+    return fit_nodes(nodes) if marked else None
+
+
+def fit_unmarked(sample: list[str]) -> BoostedTrees | None:
+    """Fit the trees to new layouts alone, with the longer half of each page's texts as main text."""
+    source, nodes = random.Random(1), Nodes()
+    for html in sample:
+        page = Nodes()
+        page.add_page(html)
+        texts = sorted((t for t in page.text if t), key=len)
+        add_layouts(nodes, texts[len(texts) // 2 :], texts[: len(texts) // 2], layouts_of(sample), source)
+    return fit_nodes(nodes) if nodes.text else None
+
+
+def layouts_of(sample: list[str]) -> int:
+    """New layouts for each page: more where there are few pages."""
+    return max(LAYOUTS, SAMPLE_PAGES // max(1, len(sample)))
+
+
+def add_layouts(nodes: Nodes, main: list[str], other: list[str], layouts: int, source: random.Random) -> None:
+    """Add new layouts of a page's texts; none without main text."""
+    for _ in range(layouts if main else 0):
+        size = source.randint(1, len(main)) if source.random() < 0.93 else source.randint(50, LONG_PAGE)
+        chosen = sorted(main, key=len)[:2] if source.random() < 0.2 else source.choices(main, k=size)
+        nodes.add_page(new_layout(chosen, other, source))
+
+
+def fit_nodes(nodes: Nodes) -> BoostedTrees:
+    """Fit the trees to the marked nodes."""
     labels, up = labels_of(nodes), np.array(nodes.parent)
     open_nodes = (up < 0) | (labels[up] == 1)
     return BoostedTrees().fit(nodes.features()[open_nodes], labels[open_nodes])

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -76,6 +77,19 @@ def test_rows_without_text_and_repeated_rows(spark, pages, trees):
     assert extraction.train(pages.limit(0)) is None
 
 
+def test_pages_that_mark_no_main_text(spark, pages):
+    plain = pages.selectExpr("page_id", "replace(replace(html, '<article>', '<div class=\"content\">'), '</article>', '</div>') AS html")
+    found = extraction.extract_main_text(plain, extraction.train(plain)).collect()
+    wanted = lambda html: re.findall("<p>(.*?)</p>", html)
+    assert sum(r.text.split("\n") == wanted(r.html) for r in found) > 0.9 * len(found)
+
+
+def test_few_pages_with_many_copies(spark, pages):
+    copies = pages.limit(2).crossJoin(spark.range(20000))
+    assert len(extraction.sample_pages(copies, 500)) == 2
+    assert extraction.train(copies) is not None
+
+
 def test_no_node_is_kept_without_its_parent():
     nodes = Nodes()
     nodes.add_page("<div><p>one</p></div><div><p>two</p><p>three</p></div>")
