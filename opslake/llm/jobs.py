@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, extraction, language, lm, near, packing, quality, substrings
+from opslake.llm import decontaminate, exact, extraction, language, lm, near, negatives, packing, quality, substrings, whitening
 from opslake.llm.corpus import fold, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -88,3 +88,15 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed id matrices with cumulative segment lengths and position resets."""
     return packing.packed_sequences(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file())
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings on their first four whitened components."""
+    found = whitening.whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Similar embeddings of other labels for every hundredth embedding; every seventh label is moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_negatives(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
