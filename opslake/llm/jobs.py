@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, extraction, language, lm, near, negatives, packing, quality, substrings, whitening
+from opslake.llm import decontaminate, exact, extraction, language, lm, near, negatives, packing, personal, quality, substrings, whitening
 from opslake.llm.corpus import fold, read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +100,11 @@ def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     """Similar embeddings of other labels for every hundredth embedding; every seventh label is moved on by one."""
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return negatives.mine_negatives(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [personal.count_of(F.col("ruled"), kind).alias(f"n_{kind}") for kind in personal.KINDS]
+    digest = F.sha2(personal.as_text(F.col("ruled")).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal.as_text(F.col("found")).alias("spans"))
