@@ -130,11 +130,16 @@ def warehouse_alerts_with_commands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_lake_tables(spark: SparkSession, root: str, database: str = "bronze") -> DataFrame:
-    """Create the lake database and one keyed table per source table if absent, and list them.
+    """Create the lake database and one keyed table per source table if absent, fill new ones, and list all.
 
-    Tables that exist keep their rows; the bronze mirror fills them.
+    A table without rows gets the current rows of its source table; one that
+    has rows keeps them as they are.
     """
-    return lake.register_tables(spark, database, f"{checkpoint_root(spark)}/opslake/lake/{database}.db")
+    listed = lake.register_tables(spark, database, f"{checkpoint_root(spark)}/opslake/lake/{database}.db")
+    cur = current_tables(spark, root)
+    for table in specs.SOURCE_TABLES:
+        lake.fill_if_empty(cur[table], f"`{database}`.`{table}_iceberg`")
+    return listed
 
 
 def layer_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -2,30 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslake import specs
 from opslake.functions import month_key
 
 
+#: Lake tables are partitioned by this column, a hash of the id, so that a changed row rewrites one folder.
+BUCKET = "bucket"
+BUCKETS = 8
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The bucket in which rows with this key lie."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def register_tables(spark: SparkSession, database: str, location: str, suffix: str = "_iceberg") -> DataFrame:
     """Create ``database`` and one keyed Parquet table per source table if absent, then list them.
 
     Spark has no primary-key constraint for Parquet tables, so the key is
-    recorded as a table property. Rerunning changes nothing.
+    recorded as a table property. Rerunning changes nothing, and a new session
+    finds the rows that lie at ``location`` again.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for table, s in specs.TABLES.items():
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}{suffix}` ({s.ddl()}) USING parquet "
-            f"TBLPROPERTIES ('primary_key' = 'id', 'source_table' = '{table}')")
+        name = f"`{database}`.`{table}{suffix}`"
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE TABLE {name} ({s.ddl()}, {BUCKET} INT) USING parquet PARTITIONED BY ({BUCKET}) "
+                      f"LOCATION '{location}/{table}{suffix}' "
+                      f"TBLPROPERTIES ('primary_key' = 'id', 'source_table' = '{table}')")
+            if path_exists(spark, f"{location}/{table}{suffix}"):
+                spark.catalog.recoverPartitions(name)
     names = [f"{t}{suffix}" for t in specs.SOURCE_TABLES]
     listed = spark.sql(f"SHOW TABLES IN `{database}`")
     return (listed.where(F.col("tableName").isin(names))
             .select(F.lit(database).alias("database"), F.col("tableName").alias("table_name")))
 
 
+def fill_if_empty(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` into a keyed lake table that holds none yet; one that has rows stays as it is."""
+    spark = rows.sparkSession
+    if spark.table(table).isEmpty():
+        columns = [c for c in spark.table(table).columns if c != BUCKET]
+        rows.select(*columns, bucket_of("id").alias(BUCKET)).hint("rebalance", BUCKET).write.insertInto(table)
+
+
 def write_clustered(df: DataFrame, path: str, time_col: str, sort_cols: list[str], partitions: int | None = None,
                     partition_col: str = "month", keep_partition_col: bool = True) -> None:
     """Monthly partitions, rows sorted by ``sort_cols`` inside each file for min/max skipping.

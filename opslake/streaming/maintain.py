@@ -2,27 +2,25 @@
 
 Spark's stream-stream joins assume append-only inputs, and a watermark would
 drop late rows, which this feed must never do (event times arrive up to ten
-days late). So every job reads all capture topics as one stream and does its
-work in ``foreachBatch`` with the same batch functions as the batch jobs:
-
-1. the batch's changes are merged into the previous current state
-   (latest change per key, delete markers kept); only the source tables the
-   batch touched are rewritten, into a folder named by the batch id, and a
-   manifest records which folder holds each table;
-2. the mart rows the batch can affect are found through its anchors (see
-   ``incremental``), recomputed from the new state, and diffed against the
-   previous version; changed rows are published as upserts keyed by the
-   mart key, removed keys as upserts with a NULL value;
-3. a commit marker records the batch.
-
-Every output of batch N is written to paths named by N with overwrite, so a
-batch replayed after a failure or restart rewrites the same files: results
-are exactly once for any split into micro-batches.
+days late). So current rows live in Spark's own keyed state:
+
+1. a streaming aggregation keeps the latest change per source table and id,
+   delete markers included, in a state store on disk that never expires;
+2. each micro-batch emits the keys it changed. They replace the rows of equal
+   key in bucketed tables, of which only the touched buckets are rewritten;
+3. the mart rows that these changes can affect are found through their anchors
+   (see ``incremental``), recomputed, and compared with the stored mart; rows
+   that differ are published as upserts keyed by the mart key, removed keys as
+   upserts with a NULL value, and stored in turn.
+
+Spark repeats a micro-batch that did not finish. What a step would read
+differently the second time is therefore stored once per batch before any table
+changes, and every write is by key or by batch: results are exactly once for
+any split into micro-batches.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,159 +28,102 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opslake import specs
-from opslake.operators.changelog import CurrentTables, latest_changes
+from opslake.operators.changelog import STATE_SCHEMA, CurrentTables, latest_changes
 from opslake.plans import marts
-from opslake.sources.changes import (
-    applicable_changes,
-    capture_messages,
-    changes_from_decoded,
-    decode_envelope,
-    table_name,
-)
-from opslake.streaming.incremental import ANCHOR, MART_ANCHORS, ChangedRows, Restricted, affected_anchors
+from opslake.session import settings
+from opslake.sources.changes import capture_messages, changes_from_decoded, decode_envelope, table_name, typed_image
+from opslake.sources.lake import BUCKET, BUCKETS
 from opslake.sources.upserts import mart_changes, write_upserts
+from opslake.streaming.buckets import BucketedTable, stored_once
+from opslake.streaming.incremental import ANCHOR, MART_ANCHORS, ChangedRows, Restricted, affected_anchors
 
-STATE_COLUMNS = ["source_table", "id", "offset", "partition", "op", "ts_ms", "ts", "image"]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def mark_committed(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Write the commit marker of a batch."""
-    fs, p = _fs(spark, f"{root}/commits/{batch_id:012d}")
-    fs.create(p, True).close()
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a commit marker, ascending."""
-    fs, p = _fs(spark, f"{root}/commits")
-    if not fs.exists(p):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
-
-
-def last_committed_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    done = [b for b in committed_batches(spark, root) if b < batch_id]
-    return done[-1] if done else None
-
-
-def state_path(root: str, batch_id: int) -> str:
-    return f"{root}/state/v={batch_id:012d}"
-
-
-def manifest_path(root: str, batch_id: int) -> str:
-    return f"{root}/manifest/{batch_id:012d}.json"
+#: Keyed state on disk, of which a micro-batch writes only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
-def write_manifest(spark: SparkSession, root: str, batch_id: int, versions: dict[str, int]) -> None:
-    """Record which batch's folder holds the current state of each source table."""
-    fs, p = _fs(spark, manifest_path(root, batch_id))
-    out = fs.create(p, True)
-    out.write(bytearray(json.dumps(versions, sort_keys=True).encode("utf-8")))
-    out.close()
+def current_changes(stream: DataFrame, tables: list[str]) -> DataFrame:
+    """The latest change per source table and id, as keyed streaming state; a micro-batch emits the keys it met.
 
+    The query's progress reports the observed numbers of messages and of
+    those that are no valid JSON, under the name ``feed``.
+    """
+    decoded = decode_envelope(capture_messages(stream, tables)).observe(
+        "feed", F.count(F.lit(1)).alias("messages"), F.count(F.when(~F.col("valid_json"), True)).alias("invalid_json"))
+    return latest_changes(changes_from_decoded(decoded))
 
-def read_manifest(spark: SparkSession, root: str, batch_id: int | None) -> dict[str, int]:
-    if batch_id is None:
-        return {}
-    fs, p = _fs(spark, manifest_path(root, batch_id))
-    stream = fs.open(p)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return {k: int(v) for k, v in json.loads(text).items()}
 
+class CurrentRows:
+    """The latest change of every row of the source tables, kept from the micro-batches of ``current_changes``."""
 
-def state_tables(spark: SparkSession, root: str, versions: dict[str, int]) -> CurrentTables:
-    """Current tables of a committed state: each table read from the batch folder that last rewrote it."""
-    paths = {t: (state_path(root, v), f"{state_path(root, v)}/source_table={t}") for t, v in versions.items()}
-    return CurrentTables(spark, None, table_paths=paths)
+    def __init__(self, root: str, buckets: int):
+        self.root = root
+        self.table = BucketedTable(f"{root}/rows", ["source_table", "id"], "id", "offset", ["source_table"], buckets)
 
+    def changed(self, batch: DataFrame) -> DataFrame:
+        """The batch's changes, stored: this evaluates the stream's state once, and on every call."""
+        batch.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/changes")
+        return batch.sparkSession.read.schema(STATE_SCHEMA).parquet(f"{self.root}/changes")
 
-def merge_changes(spark: SparkSession, root: str, changes: DataFrame,
-                  batch_id: int) -> tuple[CurrentTables | None, CurrentTables]:
-    """Merge a micro-batch's changes into the previous state; returns (previous, new) current tables.
+    def before(self, changes: DataFrame, batch_id: int) -> DataFrame | None:
+        """The stored rows that ``changes`` will replace."""
+        stored = self.table.read(changes.sparkSession)
+        if stored is None:
+            return None
+        old = stored.where(self.table.in_folders_of(changes)).join(
+            changes.select("source_table", "id"), ["source_table", "id"], "left_semi")
+        return stored_once(old.select(*STATE_SCHEMA.fieldNames()), f"{self.root}/before", batch_id)
 
-    Only the source tables the batch touched are rewritten, into the batch's
-    own folder; the manifest keeps pointing at earlier folders for the rest.
-    A replayed batch starts from the same previous manifest and rewrites the
-    same folder, so the result does not depend on replays.
-    """
-    prev = last_committed_before(spark, root, batch_id)
-    versions = read_manifest(spark, root, prev)
-    previous = state_tables(spark, root, versions) if versions else None
-    touched = sorted(r.source_table for r in changes.select("source_table").distinct().collect())
-    parts = [changes.select(*STATE_COLUMNS)]
-    if previous is not None:
-        parts += [previous.winners(t).select(*STATE_COLUMNS) for t in touched if t in versions]
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    latest_changes(merged).write.mode("overwrite").partitionBy("source_table").parquet(state_path(root, batch_id))
-    versions = {**versions, **{t: batch_id for t in touched}}
-    write_manifest(spark, root, batch_id, versions)
-    return previous, state_tables(spark, root, versions)
+    def tables(self, spark: SparkSession) -> CurrentTables:
+        return CurrentTables(spark, self.table.path)
 
 
 class MartMaintenance:
     """Keeps one mart current from a change stream and publishes its changes as keyed upserts."""
 
-    def __init__(self, mart: str, root: str):
+    def __init__(self, mart: str, root: str, buckets: int = BUCKETS):
         self.mart = mart
         self.root = root.rstrip("/")
         self.key = marts.MART_KEYS[mart]
-        self.tables = marts.MART_INPUTS[mart]
+        self.rows = CurrentRows(self.root, buckets)
+        self.table = BucketedTable(f"{self.root}/mart", self.key, MART_ANCHORS[mart][0], "batch_id", buckets=buckets)
 
-    def mart_path(self, batch_id: int) -> str:
-        return f"{self.root}/mart/v={batch_id:012d}"
+    def run(self, stream: DataFrame, checkpoint: str, **options):
+        """Process a stream of capture messages; ``options`` go to ``run_stream``."""
+        return run_stream(current_changes(stream, marts.MART_INPUTS[self.mart]), self, checkpoint, **options)
 
     def upserts_path(self) -> str:
         return f"{self.root}/upserts"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_envelope(capture_messages(batch)).persist()
-        (decoded.groupBy().agg(F.count("*").alias("messages"),
-                               F.count(F.when(~F.col("valid_json"), True)).alias("invalid_json"))
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{self.root}/metrics/batch={batch_id:012d}"))
-        wanted = decoded.where(F.col("topic").isin([specs.topic_of(t) for t in self.tables]))
-        changes = changes_from_decoded(wanted).select(*STATE_COLUMNS).persist()
+        changes = self.rows.changed(batch)
         if changes.isEmpty():
-            changes.unpersist()
-            decoded.unpersist()
             return
-        prev = last_committed_before(spark, self.root, batch_id)
-        previous, cur = merge_changes(spark, self.root, changes, batch_id)
-        anchor_col = MART_ANCHORS[self.mart][0]
-        if previous is None:
-            marts.build_mart(self.mart, cur).write.mode("overwrite").parquet(self.mart_path(batch_id))
-            new = spark.read.parquet(self.mart_path(batch_id))
-            old_part, new_part = spark.createDataFrame([], new.schema), new
+        before = self.rows.before(changes, batch_id)
+        self.rows.table.put(changes, batch_id)
+        cur = self.rows.tables(spark)
+        stored = self.table.read(spark)
+        if stored is None:
+            new = marts.build_mart(self.mart, cur)
+            old = spark.createDataFrame([], marts.MART_SCHEMAS[self.mart])
         else:
-            anchors_path = f"{self.root}/anchors/batch={batch_id:012d}"
-            affected_anchors(self.mart, ChangedRows(changes, previous), cur).write.mode("overwrite").parquet(
-                anchors_path)
-            anchors = spark.read.parquet(anchors_path)
-            old = spark.read.parquet(self.mart_path(prev))
-            hit = old[anchor_col] == anchors[ANCHOR]
-            kept = old.join(anchors, hit, "left_anti")
-            recomputed = marts.build_mart(self.mart, Restricted(cur, self.mart, anchors))
-            kept.unionByName(recomputed).write.mode("overwrite").parquet(self.mart_path(batch_id))
-            new = spark.read.parquet(self.mart_path(batch_id))
-            old_part = old.join(anchors, hit, "left_semi")
-            new_part = new.join(anchors, new[anchor_col] == anchors[ANCHOR], "left_semi")
-        msgs = write_upserts(mart_changes(old_part, new_part, self.key), self.key).select("key", "value")
-        msgs.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{self.upserts_path()}/batch={batch_id:012d}")
-        mark_committed(spark, self.root, batch_id)
-        changes.unpersist()
-        decoded.unpersist()
+            affected_anchors(self.mart, ChangedRows(changes, before), cur).write.mode("overwrite").parquet(
+                f"{self.root}/anchors")
+            anchors = spark.read.parquet(f"{self.root}/anchors")
+            new = marts.build_mart(self.mart, Restricted(cur, self.mart, anchors))
+            old = stored.where(~F.col("__deleted")).select(*marts.MART_SCHEMAS[self.mart].fieldNames())
+            old = old.join(anchors, old[MART_ANCHORS[self.mart][0]] == anchors[ANCHOR], "left_semi")
+        changed = stored_once(mart_changes(old, new, self.key), f"{self.root}/changed", batch_id)
+        changed = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        messages = write_upserts(changed.drop("batch_id"), self.key)
+        messages.select("key", "value", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode(
+            "overwrite").parquet(f"{self.upserts_path()}/batch={batch_id:012d}")
+        self.table.put(changed, batch_id)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """Every upsert message published so far: key, value (NULL deletes) and batch_id."""
@@ -206,47 +147,70 @@ def compact_published(messages: DataFrame, schema: T.StructType, key: list[str])
 def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                available_now: bool = True, interval: str = "30 seconds", timeout_s: int | None = None):
     """Start a ``foreachBatch`` query with a checkpoint; with ``available_now`` run to the end of input."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination(timeout_s)
+    with settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start()
+        if available_now:
+            query.awaitTermination(timeout_s)
     return query
 
 
 class BronzeMirror:
-    """Keeps keyed lake tables of all captured source tables current."""
+    """Keeps keyed lake tables of all captured source tables current.
 
-    def __init__(self, root: str, database: str | None = None, target_file_bytes: int = 16_000_000):
+    The tables ``<table>_iceberg`` of ``database`` are partitioned by ``bucket``,
+    and a micro-batch rewrites only the buckets whose rows it changed.
+    """
+
+    def __init__(self, root: str, database: str, target_file_bytes: int = 16_000_000, buckets: int = BUCKETS):
         self.root = root.rstrip("/")
         self.database = database
         self.target_file_bytes = target_file_bytes
+        self.rows = CurrentRows(self.root, buckets)
+
+    def run(self, stream: DataFrame, checkpoint: str, **options):
+        """Process a stream of capture messages; ``options`` go to ``run_stream``.
+
+        Micro-batches run in a session of their own: one that has read the lake
+        tables before must refresh them, which is done here for the caller's.
+        """
+        query = run_stream(current_changes(stream, specs.SOURCE_TABLES), self, checkpoint, **options)
+        for table in specs.SOURCE_TABLES:
+            stream.sparkSession.catalog.refreshTable(self.lake_table(table))
+        return query
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = applicable_changes(batch, specs.SOURCE_TABLES).select(*STATE_COLUMNS).persist()
-        touched = {r.source_table for r in changes.select("source_table").distinct().collect()}
-        if not touched:
-            changes.unpersist()
+        changes = self.rows.changed(batch)
+        if changes.isEmpty():
             return
-        _, cur = merge_changes(spark, self.root, changes, batch_id)
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(self.target_file_bytes))
-        for table in sorted(touched):
-            rows = cur[table].hint("rebalance")
-            if self.database:
-                rows.write.mode("overwrite").insertInto(f"`{self.database}`.`{table}_iceberg`", overwrite=True)
-            else:
-                rows.write.mode("overwrite").parquet(f"{self.root}/lake/{table}")
-        mark_committed(spark, self.root, batch_id)
-        changes.unpersist()
+        folders = self.rows.table.put(changes, batch_id)
+        touched = self.rows.tables(spark).state.where(folders)
+        live = touched.groupBy("source_table", BUCKET).agg(F.count(F.when(F.col("op") != "d", True)).alias("rows"))
+        sizes = {(r.source_table, r[BUCKET]): r.rows for r in live.collect()}
+        with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.target_file_bytes),
+                              "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            for table in sorted({t for t, _ in sizes}):
+                rows = touched.where((F.col("source_table") == table) & (F.col("op") != "d"))
+                typed = typed_image(rows, table, keep=[BUCKET])
+                columns = [c for c in typed.columns if c != BUCKET]
+                typed.select(*columns, BUCKET).hint("rebalance", BUCKET).write.insertInto(self.lake_table(table), True)
+        for (table, bucket), rows in sizes.items():
+            if not rows:
+                none = spark.createDataFrame([], specs.spec(table).spark_schema())
+                spark.sql(f"INSERT OVERWRITE {self.lake_table(table)} PARTITION ({BUCKET} = {bucket}) "
+                          "SELECT * FROM {none}", none=none)
+
+    def lake_table(self, table: str) -> str:
+        return f"`{self.database}`.`{table}_iceberg`"
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per current (source_table, id): offset of the winning change and its image."""
-        done = committed_batches(spark, self.root)
-        if not done:
+        stored = self.rows.table.read(spark)
+        if stored is None:
             return spark.createDataFrame([], "source_table string, id string, last_offset bigint, row string")
-        state = state_tables(spark, self.root, read_manifest(spark, self.root, done[-1])).state
-        return state.where(F.col("op") != "d").select(
+        return stored.where(F.col("op") != "d").select(
             "source_table", "id", F.col("offset").alias("last_offset"), F.col("image").alias("row"))
 
 
