@@ -3,6 +3,7 @@
 from opslake.functions.scalar import (
     D,
     epoch_millis,
+    exact_decimals,
     fill_missing,
     flag,
     haversine_km,
@@ -11,9 +12,9 @@ from opslake.functions.scalar import (
     latest_time,
     lookup_factor,
     month_key,
-    exact_or_wide,
     normalize_heading,
     parse_instant,
+    product,
     to_measure,
     travel_time_sec,
     truncate_millis,
@@ -22,6 +23,7 @@ from opslake.functions.scalar import (
 __all__ = [
     "D",
     "epoch_millis",
+    "exact_decimals",
     "fill_missing",
     "flag",
     "haversine_km",
@@ -30,9 +32,9 @@ __all__ = [
     "latest_time",
     "lookup_factor",
     "month_key",
-    "exact_or_wide",
     "normalize_heading",
     "parse_instant",
+    "product",
     "to_measure",
     "travel_time_sec",
     "truncate_millis",

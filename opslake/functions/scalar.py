@@ -1,21 +1,25 @@
 """Scalar helpers: factors, flags, exact decimals, times and distances.
 
-Decimal note: Spark caps decimals at 38 digits and, past the cap, rounds
-products to 6 places mid-formula. Formula inputs are therefore narrowed to
-the digits that readings normally have before multiplying, literals are written
-as decimals (never Python floats, which become doubles), and the result is cast
-to DECIMAL(19,4) once at the end, which rounds half up. Rows with a larger
-reading are computed with doubles instead, see ``exact_or_wide``.
+Decimal note: by default Spark rounds products of more than 38 digits to 6
+places in mid-formula. Formulas of readings are therefore built inside
+``exact_decimals``, where a product keeps all its places and is NULL if its
+whole digits do not fit; with ``product``, that happens only to results too large
+for a measure. Literals are written as decimals (never Python floats, which
+become doubles), and the result is cast to DECIMAL(19,4) once at the end, which
+rounds half up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from contextlib import AbstractContextManager
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from opslake.session import settings
+
 MEASURE = "decimal(19,4)"
 EARTH_RADIUS_KM = 6371.0
 UNKNOWN_DISTANCE = 1e9
@@ -26,23 +30,17 @@ def D(text: str) -> Column:
     return F.lit(Decimal(text))
 
 
-def narrow(col: Column | str, int_digits: int = 8, scale: int = 4) -> Column:
-    """Cast a decimal to the digits of normal readings, so products stay exact; NULL if it has more."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(f"decimal({int_digits + scale},{scale})")
-
-
-def widen(col: Column | str, int_digits: int = 15, scale: int = 4) -> Column:
-    """The same input as a double, which holds a reading of any size."""
-    return (F.col(col) if isinstance(col, str) else col).cast("double")
+def exact_decimals(spark: SparkSession) -> AbstractContextManager[None]:
+    """Columns that a ``select`` resolves inside this ``with`` block keep every decimal place of their products."""
+    return settings(spark, {"spark.sql.decimalOperations.allowPrecisionLoss": "false"})
 
 
-def exact_or_wide(formula: Callable[[Callable[..., Column]], Column]) -> Column:
-    """A formula of narrowed inputs, or of doubles for rows in which an input is too large for that.
+def product(*factors: Column | str) -> Column:
+    """The product of decimals, multiplied from the left; NULL if it has too many whole digits.
 
-    ``formula`` gets the function to apply to each input.
+    Readings come before factors of them, so that a zero reading gives zero whatever the factor.
     """
-    return F.coalesce(formula(narrow), formula(widen))
+    return reduce(F.try_multiply, factors)
 
 
 def to_measure(col: Column) -> Column:

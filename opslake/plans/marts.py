@@ -34,12 +34,13 @@ from pyspark.sql import types as T
 from opslake import specs
 from opslake.functions import (
     D,
+    exact_decimals,
     fill_missing,
     flag,
     haversine_km,
     latest_time,
     lookup_factor,
-    exact_or_wide,
+    product,
     to_measure,
     travel_time_sec,
     truncate_millis,
@@ -131,20 +132,18 @@ def logistics_readiness(tables: Tables, compat: bool = False) -> DataFrame:
     wet = flag(F.col("w_type").isin("storm", "rain"))
     terrain = lookup_factor("terrain_type", {"mountain": "0.7"}, "1.0")
 
-    def projected(n):
-        penalty = F.when(wet, D("0.5") * n(fill_missing("w_intensity")) * terrain).otherwise(D("0.0"))
-        return to_measure(n("supply_level") * (F.lit(1) - penalty))
-
     wind, precip = fill_missing("w_wind"), fill_missing("w_precip")
     feasible = F.when(flag((wind > 50) | (precip > 10)), F.lit(0)).otherwise(F.lit(1)).cast("int")
-    return w.select(
-        "unit_id",
-        "region_id",
-        F.col("supply_level").cast("decimal(19,4)").alias("supply_level"),
-        exact_or_wide(projected).alias("projected_supply"),
-        feasible.alias("resupply_feasibility"),
-        truncate_millis(latest_time(F.col("event_time"), F.col("w_time"), strict=compat)).alias("event_time"),
-    )
+    with exact_decimals(w.sparkSession):
+        penalty = F.when(wet, D("0.5") * fill_missing("w_intensity") * terrain).otherwise(D("0.0"))
+        return w.select(
+            "unit_id",
+            "region_id",
+            F.col("supply_level").cast("decimal(19,4)").alias("supply_level"),
+            to_measure(product("supply_level", F.lit(1) - penalty)).alias("projected_supply"),
+            feasible.alias("resupply_feasibility"),
+            truncate_millis(latest_time(F.col("event_time"), F.col("w_time"), strict=compat)).alias("event_time"),
+        )
 
 
 def effective_unit_strength(tables: Tables, compat: bool = False) -> DataFrame:
@@ -163,26 +162,21 @@ def effective_unit_strength(tables: Tables, compat: bool = False) -> DataFrame:
     w = asof_join(joined, _weather(tables), "region_id", "event_time", "region_id", "event_time", "id", WEATHER_COLS)
     tf = lookup_factor("terrain_type", {"mountain": "0.8", "swamp": "0.7"}, "1.0")
 
-    def effective_range(n):
-        return n("range_km") * tf * (F.lit(1) - D("0.1") * n(fill_missing("w_wind")) * D("0.01"))
-
-    def hit_probability(n):
-        fog = F.when(flag(F.col("w_type") == "fog"), D("0.2") * n(fill_missing("w_intensity"))).otherwise(D("0.0"))
-        return n("hit_probability") * (F.lit(1) - D("0.15") * n(fill_missing("w_precip")) - fog)
-
-    def strength(n):
-        return n(hit_probability(n), 10, 10) * n(fill_missing("health_percent")) * D("0.01")
-
-    return w.select(
-        "unit_id",
-        "region_id",
-        "weapon_id",
-        to_measure(tf).alias("terrain_factor"),
-        exact_or_wide(lambda n: to_measure(effective_range(n))).alias("effective_range_km"),
-        exact_or_wide(lambda n: to_measure(hit_probability(n))).alias("adjusted_hit_probability"),
-        exact_or_wide(lambda n: to_measure(strength(n))).alias("attacking_strength"),
-        truncate_millis("event_time").alias("event_time"),
-    )
+    with exact_decimals(w.sparkSession):
+        wind = F.lit(1) - D("0.1") * fill_missing("w_wind") * D("0.01")
+        fog = F.when(flag(F.col("w_type") == "fog"), D("0.2") * fill_missing("w_intensity")).otherwise(D("0.0"))
+        aim = F.lit(1) - D("0.15") * fill_missing("w_precip") - fog
+        return w.select(
+            "unit_id",
+            "region_id",
+            "weapon_id",
+            to_measure(tf).alias("terrain_factor"),
+            to_measure(product("range_km", tf, wind)).alias("effective_range_km"),
+            to_measure(product("hit_probability", aim)).alias("adjusted_hit_probability"),
+            to_measure(product("hit_probability", fill_missing("health_percent"), D("0.01"), aim)).alias(
+                "attacking_strength"),
+            truncate_millis("event_time").alias("event_time"),
+        )
 
 
 def threat_assessment(tables: Tables, compat: bool = False) -> DataFrame:
@@ -207,25 +201,26 @@ def threat_assessment(tables: Tables, compat: bool = False) -> DataFrame:
     d = asof_join(d, jam, "sensor_id", "event_time", "target_sensor_id", "event_time", "id", {"j_effect": "effect"})
     jam_pen = F.when(flag(F.col("j_effect") == "jammed"), D("0.5")).otherwise(D("0.0"))
 
-    def confidence(n):
-        intensity = n(fill_missing("w_intensity"))
-        weather_pen = F.when(flag(F.col("w_type").isin("fog", "storm")), D("0.3") * intensity).otherwise(D("0.0"))
-        return n("confidence") * (F.lit(1) - weather_pen - jam_pen)
-
-    fast_or_foe = (F.col("speed_kmh") > 500) | (F.col("t_iff") == "foe")
-    predicted = F.when(flag(fast_or_foe & exact_or_wide(lambda n: confidence(n) > D("0.8"))), F.lit("high")).otherwise(F.lit("medium"))
     dist = haversine_km(F.col("u_lat"), F.col("u_lon"), F.col("lat"), F.col("lon"))
-    return d.select(
-        "target_id",
-        "region_id",
-        F.col("t_iff").alias("iff_status"),
-        exact_or_wide(lambda n: to_measure(confidence(n))).alias("adjusted_confidence"),
-        predicted.alias("predicted_threat"),
-        F.coalesce(dist, F.lit(UNKNOWN_DISTANCE)).alias("distance_km"),
-        (_sentinel_travel_time(dist, F.col("speed_kmh")) if compat
-         else travel_time_sec(dist, F.col("speed_kmh"))).alias("response_time_sec"),
-        truncate_millis("event_time").alias("event_time"),
-    )
+    with exact_decimals(d.sparkSession):
+        weather_pen = F.when(flag(F.col("w_type").isin("fog", "storm")),
+                             D("0.3") * fill_missing("w_intensity")).otherwise(D("0.0"))
+        clear = F.lit(1) - weather_pen - jam_pen
+        confidence = product("confidence", clear)
+        # A product too large to hold exceeds the limit if it is positive.
+        sure = F.coalesce(confidence > D("0.8"), (F.col("confidence") > 0) == (clear > 0))
+        fast_or_foe = (F.col("speed_kmh") > 500) | (F.col("t_iff") == "foe")
+        return d.select(
+            "target_id",
+            "region_id",
+            F.col("t_iff").alias("iff_status"),
+            to_measure(confidence).alias("adjusted_confidence"),
+            F.when(flag(fast_or_foe & sure), F.lit("high")).otherwise(F.lit("medium")).alias("predicted_threat"),
+            F.coalesce(dist, F.lit(UNKNOWN_DISTANCE)).alias("distance_km"),
+            (_sentinel_travel_time(dist, F.col("speed_kmh")) if compat
+             else travel_time_sec(dist, F.col("speed_kmh"))).alias("response_time_sec"),
+            truncate_millis("event_time").alias("event_time"),
+        )
 
 
 def _sentinel_travel_time(dist, speed):
@@ -300,25 +295,23 @@ def engagement_analysis(tables: Tables, with_conditions: bool = False, compat: b
     jammed = flag(F.col("j_effect") == "jammed")
     jam_pen = F.when(jammed, D("0.3")).otherwise(D("0.0"))
 
-    def hit_probability(n):
-        fog_pen = F.when(fog, D("0.2") * n(fill_missing("w_intensity"))).otherwise(D("0.0"))
-        return to_measure(n("hit_probability") * (F.lit(1) - fog_pen - jam_pen))
-
     terrain = lookup_factor("terrain_type", {"mountain": "0.8"}, "1.0")
     impact = (F.lit(1) - F.when(fog, D("0.2")).otherwise(D("0.0")) - jam_pen) * terrain
     conditions = [fog.alias("fog"), jammed.alias("jammed"), flag(F.col("terrain_type") == "mountain").alias("mountain")]
-    return e.select(
-        "engagement_id",
-        "attacker_id",
-        "target_id",
-        "weapon_id",
-        "region_id",
-        "result",
-        exact_or_wide(hit_probability).alias("adjusted_hit_probability"),
-        to_measure(impact).alias("impact_factor"),
-        truncate_millis("event_time").alias("event_time"),
-        *(conditions if with_conditions else []),
-    )
+    with exact_decimals(e.sparkSession):
+        fog_pen = F.when(fog, D("0.2") * fill_missing("w_intensity")).otherwise(D("0.0"))
+        return e.select(
+            "engagement_id",
+            "attacker_id",
+            "target_id",
+            "weapon_id",
+            "region_id",
+            "result",
+            to_measure(product("hit_probability", F.lit(1) - fog_pen - jam_pen)).alias("adjusted_hit_probability"),
+            to_measure(impact).alias("impact_factor"),
+            truncate_millis("event_time").alias("event_time"),
+            *(conditions if with_conditions else []),
+        )
 
 
 MARTS = {

@@ -22,8 +22,9 @@ any split into micro-batches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +33,7 @@ from opslake.operators.changelog import STATE_SCHEMA, CurrentTables, latest_chan
 from opslake.plans import marts
 from opslake.session import settings
 from opslake.sources.changes import capture_messages, changes_from_decoded, decode_envelope, table_name, typed_image
-from opslake.sources.lake import BUCKET, BUCKETS
+from opslake.sources.lake import BUCKET, BUCKETS, has_files, list_subfolders
 from opslake.sources.upserts import mart_changes, write_upserts
 from opslake.streaming.buckets import BucketedTable, stored_once
 from opslake.streaming.incremental import ANCHOR, MART_ANCHORS, ChangedRows, Restricted, affected_anchors
@@ -262,6 +263,34 @@ def mart_history_rows(batch: DataFrame) -> DataFrame:
         "event_date", F.to_date(F.timestamp_millis("event_timestamp")))
 
 
+def unexpired(now: str, days: int) -> Column:
+    """Whether a history row's event time lies at most ``days`` before ``now``; a row without a time never expires."""
+    cutoff = F.unix_millis(F.lit(now).cast("timestamp")) - F.lit(days * 86_400_000)
+    return F.coalesce(F.col("event_timestamp") >= cutoff, F.lit(True))
+
+
+def expire_history(spark: SparkSession, path: str, now: str, days: int) -> None:
+    """Remove rows older than ``days`` from stored history tables.
+
+    Dates that expired whole are emptied without reading them. Only the date in
+    which the limit falls is rewritten; if that is interrupted, a call with the
+    same ``now`` finishes it.
+    """
+    border = datetime.fromisoformat(now).astimezone(timezone.utc) - timedelta(days=days)
+    for mart in list_subfolders(spark, path):
+        for folder in list_subfolders(spark, f"{path}/{mart}"):
+            date, stored = folder.removeprefix("event_date="), f"{path}/{mart}/{folder}"
+            if date > border.date().isoformat() or not has_files(spark, stored):
+                continue
+            rows = spark.read.parquet(stored)
+            kept = rows.limit(0)
+            if date == border.date().isoformat():
+                if rows.where(~unexpired(now, days)).isEmpty():
+                    continue
+                kept = stored_once(rows.where(unexpired(now, days)), f"{path}-{mart}-border", int(border.timestamp()))
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(stored)
+
+
 def raw_rows(batch: DataFrame) -> DataFrame:
     """The capture messages of a batch, as stored."""
     return capture_messages(batch)

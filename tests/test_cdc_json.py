@@ -1,6 +1,7 @@
 """JSON outputs of the change-data jobs against brute-force answers from reference SQL."""
 
 import json
+import tempfile
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -107,11 +108,15 @@ def test_mart_upsert_diff(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_mart_history_stream_keeps_every_version(spark, request, folder):
+def test_mart_history_stream_keeps_unexpired_versions(spark, request, folder):
+    """Also after a resume with a later time, when stored rows of the border date and of earlier ones must go."""
     root = request.getfixturevalue(folder)
-    expected = duck(root).execute("""
-        SELECT count(*) FROM (SELECT DISTINCT topic, partition, "offset" FROM mart_upserts
-                              WHERE value IS NOT NULL AND json_valid(value))""").fetchall()[0][0]
-    got = streaming.stream_mart_history(spark, root)
-    assert got.count() == expected
-    assert got.where("event_timestamp IS NULL").count() == 0
+    state = tempfile.mkdtemp(prefix="opslake-expiry-")
+    for now in ("2026-07-10T00:00:00Z", "2026-07-16T15:00:00Z"):
+        expected = duck(root).execute(f"""
+            SELECT DISTINCT replace(topic, 'gold.', ''), partition, "offset" FROM mart_upserts
+            WHERE value IS NOT NULL AND json_valid(value) AND coalesce(
+                try_cast(value ->> '$.event_time' AS TIMESTAMPTZ) >= TIMESTAMPTZ '{now}' - INTERVAL 30 DAYS, true)""")
+        got = streaming.stream_mart_history(spark, root, state=state, now=now)
+        assert sorted(tuple(r)[:3] for r in got.collect()) == sorted(expected.fetchall())
+        assert got.count() == spark.read.parquet(f"{state}/tables").select("mart", "partition", "offset").distinct().count()

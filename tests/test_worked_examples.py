@@ -1,7 +1,8 @@
 """Hand-computed cases of the mart formulas on tiny built tables."""
 
+import random
 from datetime import timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from opslake.plans import marts
 from tests.tables import BASE, tables
@@ -181,3 +182,38 @@ def test_a_huge_reading_counts_and_spares_other_rows(spark):
         {"id": "w2", "unit_id": "u1", "range_km": 100, "hit_probability": 0.8}])["weapons"]
     found = {r.weapon_id: r.effective_range_km for r in marts.effective_unit_strength(t).collect()}
     assert found == {"w1": Decimal("120000000"), "w2": Decimal("80")}
+
+
+def test_products_of_any_readings_are_exact(spark):
+    """Against decimals without a limit of digits, over the whole range of the readings."""
+    rng = random.Random(7)
+
+    def reading():
+        return Decimal(rng.randrange(10 ** rng.randint(1, 19))).scaleb(-4) * rng.choice([1, 1, -1])
+
+    units = [f"u{i}" for i in range(300)]
+    values = {u: (reading(), reading(), reading()) for u in units}
+    t = tables(
+        spark,
+        regions=[{"id": u} for u in units],
+        units=[{"id": u} for u in units],
+        weapons=[{"id": u, "unit_id": u, "range_km": 1, "hit_probability": values[u][0]} for u in units],
+        unit_status_updates=[{"id": u, "unit_id": u, "region_id": u, "health_percent": values[u][1],
+                              "event_time": BASE} for u in units],
+        weather_events=[{"id": u, "region_id": u, "type": "rain", "precipitation_mm": values[u][2],
+                         "event_time": EARLY} for u in units],
+    )
+
+    def measure(x):
+        with localcontext(prec=100):
+            x = x.quantize(Decimal("0.0001"), ROUND_HALF_UP)
+        return x if abs(x) < 10 ** 15 else None
+
+    rows = marts.effective_unit_strength(t).collect()
+    assert len(rows) == len(units)
+    for r in rows:
+        hit, health, rain = values[r.unit_id]
+        with localcontext(prec=100):
+            aimed = hit * (1 - Decimal("0.15") * rain)
+            strength = aimed * health * Decimal("0.01")
+        assert (r.adjusted_hit_probability, r.attacking_strength) == (measure(aimed), measure(strength))
