@@ -5,13 +5,15 @@ time and the capture time can tie and never decide. ``max_by`` is an ordinary
 aggregate, so Spark combines it map-side before the shuffle: a key changed
 millions of times reaches the reducer as one row per map task.
 
-Current state is written once per job as a Parquet table partitioned by
-source table. Every table a job needs is then a pruned read of that one
-write instead of another pass over the whole change log.
+Current state is written once as a Parquet table partitioned by source table.
+The first job that needs a source table types its rows and writes them as a
+table of their own; so all later filters and column lists reach the scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 from opslake import specs
 from opslake.session import work_path
 from opslake.sources.changes import applicable_changes, typed_image
+from opslake.sources.lake import path_exists
 
 WINNER_FIELDS = ["offset", "partition", "op", "ts_ms", "ts", "image"]
 
@@ -51,12 +54,15 @@ class CurrentTables:
     """Current source tables derived from change messages, materialized once.
 
     ``path`` holds per (source_table, id) the winning change, deletes included,
-    partitioned by ``source_table``.
+    partitioned by ``source_table``. ``typed`` is the folder for the typed
+    tables; without it rows are typed on every read, as suits a state that
+    changes all the time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, typed: str | None = None):
         self.spark = spark
         self.path = path
+        self.typed = typed
         self._state: DataFrame | None = None
         self._tables: dict[tuple[str, bool, bool], DataFrame] = {}
 
@@ -72,7 +78,7 @@ class CurrentTables:
         changes = applicable_changes(messages, tables)
         path = path or work_path(spark, "current")
         latest_changes(changes).write.mode("overwrite").partitionBy("source_table").parquet(path)
-        return cls(spark, path)
+        return cls(spark, path, f"{path}-typed")
 
     def winners(self, table: str) -> DataFrame:
         """Latest change per id of one table, delete markers included."""
@@ -83,15 +89,22 @@ class CurrentTables:
         memo = (table, with_offset, downstream)
         if memo in self._tables:
             return self._tables[memo]
-        live = self.winners(table).where(F.col("op") != "d")
-        keep = ["offset"] if with_offset else []
-        df = typed_image(live, table, keep=keep, downstream=downstream)
-        if with_offset:
-            cols = [c for c in df.columns if c != "offset"]
-            df = df.select(*cols, F.col("offset").alias("last_offset"))
+        df = self._typed_rows(table, downstream)
+        df = df.withColumnRenamed("offset", "last_offset") if with_offset else df.drop("offset")
         self._tables[memo] = df
         return df
 
+    def _typed_rows(self, table: str, downstream: bool) -> DataFrame:
+        """Typed current rows and, in the last column, the offset of each one's winning change."""
+        live = typed_image(self.winners(table).where(F.col("op") != "d"), table, keep=["offset"], downstream=downstream)
+        live = live.select(*[c for c in live.columns if c != "offset"], "offset")
+        if self.typed is None or downstream:
+            return live
+        path = f"{self.typed}/{table}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            live.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(live.schema).parquet(path)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.table(table)
 
@@ -102,3 +115,17 @@ class CurrentTables:
         names = self.spark.createDataFrame([(t,) for t in specs.SOURCE_TABLES], "source_table string")
         return (names.join(live, "source_table", "left")
                 .select("source_table", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+
+
+class Subset:
+    """Tables of which some hold only the rows with given ids: ``columns`` maps a table to its column of ids."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], columns: dict[str, str], ids: DataFrame):
+        self.tables, self.columns = tables, columns
+        self.ids = ids.select(F.col(ids.columns[0]).alias("__d"))
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = self.tables[table]
+        if table not in self.columns:
+            return rows
+        return rows.join(self.ids, rows[self.columns[table]] == self.ids["__d"], "left_semi")

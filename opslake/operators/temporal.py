@@ -171,3 +171,31 @@ def prior_count(left: DataFrame, right: DataFrame, left_key: str, left_time: str
     counted = lefts.join(seeds, [_K, _B], "left")
     total = F.when(F.col(_LB), F.col("__run") + F.coalesce(F.col("__carry"), F.lit(0))).otherwise(F.lit(0))
     return counted.select(*lcols, total.cast("bigint").alias(out_col))
+
+
+def with_neighbour(df: DataFrame, key: list[str], order: list[str], part: Column, value: Column, out: str,
+                   following: bool = False) -> DataFrame:
+    """Add ``value`` of the previous row of equal ``key`` (or of the following one) as ``out``; NULL if there is none.
+
+    ``part`` must not fall as ``order`` rises. It cuts a long key into parts that
+    are sorted apart; only the row at the edge of each part meets the next part.
+    Keys must not be NULL.
+    """
+    rows = df.withColumns({_B: part, _PAY: F.struct(value.alias("v")), _ORD: F.struct(*order)})
+    inside, across = Window.partitionBy(*key, _B).orderBy(_ORD), Window.partitionBy(*key).orderBy(_B)
+    near, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    edges = (rows.groupBy(*key, _B).agg(edge(_PAY, _ORD).alias(_LAST))
+             .select(*key, _B, near(_LAST).over(across).alias(_SEED)))
+    return (rows.withColumn(_M, near(_PAY).over(inside)).join(edges, [*key, _B])
+            .select(*df.columns, F.coalesce(_M, _SEED)["v"].alias(out)))
+
+
+def with_position(df: DataFrame, key: list[str], order: list[str], part: Column, out: str) -> DataFrame:
+    """Number the rows of each ``key`` from 1 in ``order``; ``part`` cuts long keys as in ``with_neighbour``."""
+    rows = df.withColumn(_B, part)
+    before = Window.partitionBy(*key).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*key, _B).agg(F.count(F.lit(1)).alias("__n"))
+              .select(*key, _B, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_SEED)))
+    place = F.row_number().over(Window.partitionBy(*key, _B).orderBy(*order))
+    return rows.withColumn(_M, place).join(starts, [*key, _B]).select(
+        *df.columns, (F.col(_M) + F.col(_SEED)).cast("int").alias(out))

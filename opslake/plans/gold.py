@@ -47,7 +47,7 @@ def current_tables(spark: SparkSession, root: str, tables: list[str] | None = No
     fingerprint = _fingerprint(spark, feed_path)
     hit = _STATE.get(key)
     if hit is not None and hit[0] == fingerprint and path_exists(spark, hit[1]):
-        return CurrentTables(spark, hit[1])
+        return CurrentTables(spark, hit[1], f"{hit[1]}-typed")
     cur = CurrentTables.from_messages(spark, read_table(spark, root, "change_events"))
     _STATE[key] = (fingerprint, cur.path)
     return cur

@@ -29,14 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opslake import specs
-from opslake.operators.changelog import STATE_SCHEMA, CurrentTables, latest_changes
+from opslake.operators.changelog import STATE_SCHEMA, CurrentTables, Subset, latest_changes
 from opslake.plans import marts
 from opslake.session import settings
 from opslake.sources.changes import capture_messages, changes_from_decoded, decode_envelope, table_name, typed_image
 from opslake.sources.lake import BUCKET, BUCKETS, has_files, list_subfolders
 from opslake.sources.upserts import mart_changes, write_upserts
 from opslake.streaming.buckets import BucketedTable, stored_once
-from opslake.streaming.incremental import ANCHOR, MART_ANCHORS, ChangedRows, Restricted, affected_anchors
+from opslake.streaming.incremental import ANCHOR, MART_ANCHORS, ChangedRows, affected_anchors
 
 #: Keyed state on disk, of which a micro-batch writes only what it changed.
 STATE_SETTINGS = {
@@ -116,7 +116,7 @@ class MartMaintenance:
             affected_anchors(self.mart, ChangedRows(changes, before), cur).write.mode("overwrite").parquet(
                 f"{self.root}/anchors")
             anchors = spark.read.parquet(f"{self.root}/anchors")
-            new = marts.build_mart(self.mart, Restricted(cur, self.mart, anchors))
+            new = marts.build_mart(self.mart, Subset(cur, MART_ANCHORS[self.mart][1], anchors))
             old = stored.where(~F.col("__deleted")).select(*marts.MART_SCHEMAS[self.mart].fieldNames())
             old = old.join(anchors, old[MART_ANCHORS[self.mart][0]] == anchors[ANCHOR], "left_semi")
         changed = stored_once(mart_changes(old, new, self.key), f"{self.root}/changed", batch_id)
