@@ -34,8 +34,8 @@ BANDS, ROWS = 16, 4
 COORDINATES = BANDS * ROWS
 #: Members of a bucket compared at once; larger buckets are dealt into parts, and then every part meets every other.
 PART = 400
-#: Documents of a part whose whole texts a task holds at once are about one in so many.
-TEXT_DEALS = 4
+#: The same where classes are searched in full; of twice as many members a task may hold the whole texts at once.
+OPEN_PART = 200
 #: Ties below this estimated similarity are not worth a check: four standard errors under the limit.
 LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
 TIES = 3
@@ -207,73 +207,99 @@ def candidate_ties(signed: DataFrame) -> DataFrame:
     return map_batches(members.repartition("part").sortWithinPartitions("part"), tie_parts, "a long, b long").distinct()
 
 
-def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All likely pairs of each block whose documents are in different classes.
+def likely_pairs(table: pa.Table, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block, the rows of its likely pairs whose documents are in different classes, most similar pairs first.
 
-    Rows (``block``, ``side``, ``doc_id``, ``class_id``, ``marks``) come ordered
-    by block. A block compares its two sides, or a single side with itself.
+    A block compares its two sides, or a single side with itself. A pair that
+    shares several buckets counts in that of its first shared band only.
     """
+    sides, classes, bands, marks = table["side"].to_numpy(), table["class_id"].to_numpy(), table["band"].to_numpy(), marks_of(table)
+    for start, end in zip(first[:-1], first[1:], strict=True):
+        rows = np.arange(start, end)
+        one, other = rows[sides[start:end] == 0], rows[sides[start:end] == 1]
+        alone = not len(other)
+        other = one if alone else other
+        alike = np.zeros((len(one), len(other)), np.uint8)
+        earlier = np.zeros(alike.shape, bool)
+        for band in range(BANDS):
+            shared = np.ones(alike.shape, bool)
+            for coordinate in marks.T[band * ROWS : (band + 1) * ROWS]:
+                equal = coordinate[one][:, None] == coordinate[other]
+                alike += equal
+                shared &= equal
+            if len(one) and band < bands[start]:
+                earlier |= shared
+        likely = (alike >= LEAST_ESTIMATE * COORDINATES) & (classes[one][:, None] != classes[other]) & ~earlier
+        x, y = np.nonzero(np.triu(likely) if alone else likely)
+        order = np.argsort(-alike[x, y].astype(np.int16), kind="stable")
+        yield one[x[order]], other[y[order]]
+
+
+def open_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block that are part of a likely pair; rows come ordered by block."""
     for table, first in whole_parts(batches):
-        sides, ids, classes, marks = table["side"].to_numpy(), table["doc_id"].to_numpy(), table["class_id"].to_numpy(), marks_of(table)
-        for start, end in zip(first[:-1], first[1:], strict=True):
-            rows = np.arange(start, end)
-            one, other = rows[sides[start:end] == 0], rows[sides[start:end] == 1]
-            alone = not len(other)
-            other = one if alone else other
-            alike = np.zeros((len(one), len(other)), np.uint8)
-            for coordinate in marks.T:
-                alike += coordinate[one][:, None] == coordinate[other]
-            likely = (alike >= LEAST_ESTIMATE * COORDINATES) & (classes[one][:, None] != classes[other])
-            x, y = np.nonzero(np.triu(likely) if alone else likely)
-            a, b = ids[one[x]], ids[other[y]]
-            block = np.full(len(a), table["block"][int(start)].as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(block)], ["a", "b", "block"])
-
-
-def open_pairs(signed: DataFrame, classes: DataFrame) -> DataFrame:
-    """All likely pairs (``a`` > ``b``) that share a bucket but no class yet, each with one ``block`` in which it was found.
+        found = [np.unique(np.concatenate(pair)) for pair in likely_pairs(table, first)]
+        yield from table.take(np.concatenate(found)).combine_chunks().to_batches()
 
+
+def check_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the classes of each block: pairs whose whole texts reach the similarity.
+
+    A pair whose classes are joined already, through links found before it in the same block, needs no check.
+    """
+    for table, first in whole_parts(batches):
+        ids, classes, sets = table["doc_id"].to_pylist(), table["class_id"].to_pylist(), {}
+        for at, data, offsets in byte_slices(table["text"].combine_chunks()):
+            runs, begin = run_sets(data, offsets)
+            sets |= {at + i: runs[begin[i] : begin[i + 1]] for i in range(len(begin) - 1)}
+        links = []
+        for one, other in likely_pairs(table, first):
+            root: dict[int, int] = {}
+
+            def find(name: int) -> int:
+                while root.get(name, name) != name:
+                    name = root[name]
+                return name
+
+            for x, y in zip(one.tolist(), other.tolist(), strict=True):
+                a, b = find(classes[x]), find(classes[y])
+                if a != b and similar(sets[x], sets[y]):
+                    root[max(a, b)] = min(a, b)
+                    links.append((max(ids[x], ids[y]), min(ids[x], ids[y])))
+        yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def open_links(signed: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a`` > ``b``) between documents that share a bucket but no class yet, from all likely pairs.
+
+    Pairs never become rows: the task that compares a block's signatures also
+    checks the texts of those documents that are part of a likely pair there.
     Buckets of up to ``TIES`` + 1 members are left out: all their pairs are ties already.
     """
     known = signed.join(classes, signed["doc_id"] == classes["member"], "left").select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "bands")
-    placed = known.select("doc_id", "class_id", F.explode("bands").alias("bucket"))
+    placed = known.select("doc_id", "class_id", F.posexplode("bands").alias("band", "bucket"))
     mixed = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     mixed = mixed.where((F.col("members") > TIES + 1) & (F.col("low") < F.col("high"))).select("bucket")
     members = stored(placed.join(mixed, "bucket"), "open-members")
     #: A large class has parts of its own, which need not meet each other; members of small classes share parts.
     sizes = members.groupBy("bucket", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    shared = sizes.groupBy("bucket").agg(F.sum(F.when(F.col("n") <= PART, F.col("n"))).alias("shared"))
-    large = F.col("n") > PART
-    deals = sizes.join(shared, "bucket").select("bucket", "class_id", F.when(large, F.col("class_id")).alias("own"), F.ceil(F.when(large, F.col("n")).otherwise(F.col("shared")) / PART).alias("deals"))
+    shared = sizes.groupBy("bucket").agg(F.sum(F.when(F.col("n") <= OPEN_PART, F.col("n"))).alias("shared"))
+    large = F.col("n") > OPEN_PART
+    deals = sizes.join(shared, "bucket").select("bucket", "class_id", F.when(large, F.col("class_id")).alias("own"), F.ceil(F.when(large, F.col("n")).otherwise(F.col("shared")) / OPEN_PART).alias("deals"))
     part = F.xxhash64("bucket", F.xxhash64("own"), F.pmod(F.xxhash64("doc_id", "bucket"), "deals"))
-    dealt = members.join(deals, ["bucket", "class_id"]).select("bucket", "doc_id", "class_id", "own", part.alias("part"))
+    dealt = members.join(deals, ["bucket", "class_id"]).select("bucket", "band", "doc_id", "class_id", "own", part.alias("part"))
     parts = stored(dealt.select("bucket", "own", "part").distinct(), "open-parts")
     others = parts.select("bucket", F.col("own").alias("other_own"), F.col("part").alias("other"))
     meet = (F.col("part") <= F.col("other")) & F.coalesce(F.col("own") != F.col("other_own"), F.lit(True))
     blocks = parts.join(others, "bucket").where(meet).select("part", "other", F.xxhash64("part", "other").alias("block"))
     sides = blocks.select("part", "block", F.lit(0).alias("side")).unionAll(blocks.where("part < other").select("other", "block", F.lit(1)))
-    placed_in = dealt.join(sides, "part").select("doc_id", "class_id", "block", "side")
-    sides = stored(placed_in, "open-blocks")
-    rows = sides.join(signed.select("doc_id", "marks"), "doc_id").select("block", "side", "doc_id", "class_id", "marks")
-    found = map_batches(rows.repartition("block").sortWithinPartitions("block"), compare_blocks, "a long, b long, block long")
-    return found.groupBy("a", "b").agg(F.min("block").alias("block"))
-
-
-def check_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of each block whose whole texts reach the similarity.
-
-    Rows (``block``, ``doc_id``, ``others``, ``text``) come ordered by block;
-    ``others`` are the documents with which to compare this one.
-    """
-    for table, first in whole_parts(batches):
-        ids, others = table["doc_id"].to_pylist(), table["others"].to_pylist()
-        for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-            sets = {}
-            for i, text in zip(range(start, end), table["text"].slice(start, end - start).cast(pa.binary()), strict=True):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                sets[ids[i]] = run_sets(data, np.array([0, len(data)]))[0]
-            good = [(ids[i], b) for i in range(start, end) for b in others[i] if similar(sets[ids[i]], sets[b])]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in good], pa.int64()) for k in (0, 1)], ["a", "b"])
+    sides = stored(dealt.join(sides, "part").select("doc_id", "class_id", "band", "block", "side"), "open-blocks")
+    rows = sides.join(signed.select("doc_id", "marks"), "doc_id").select("block", "side", "band", "doc_id", "class_id", "marks")
+    schema = "block long, side int, band int, doc_id long, class_id long, marks binary"
+    wanted = stored(map_batches(rows.repartition("block").sortWithinPartitions("block"), open_members, schema), "open-texts")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    told = wanted.join(texts, "doc_id").select(*wanted.columns, "text")
+    return map_batches(told.repartition("block").sortWithinPartitions("block"), check_blocks, "a long, b long")
 
 
 def similar(one: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY) -> bool:
@@ -285,18 +311,6 @@ def similar(one: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY)
     return common >= similarity * (len(both) - common) - 1e-9
 
 
-def checked_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole texts reach the similarity; a text is read once for all its pairs in a block."""
-    deal = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(TEXT_DEALS))
-    dealt = pairs.select("a", "b", F.xxhash64("block", deal("a"), deal("b")).alias("block"))
-    sides = dealt.select("block", F.col("a").alias("doc_id"), F.col("b").alias("other"))
-    sides = sides.unionAll(dealt.select("block", F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("other")))
-    wanted = sides.groupBy("block", "doc_id").agg(F.collect_list("other").alias("others"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = wanted.join(texts, "doc_id").select("block", "doc_id", "others", "text")
-    return map_batches(rows.repartition("block").sortWithinPartitions("block"), check_blocks, "a long, b long")
-
-
 def checked_ties(ties: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The ties whose whole texts reach the similarity."""
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -348,10 +362,8 @@ def near_classes(docs: DataFrame) -> DataFrame:
     named = signed.where((F.col("content") != NO_RUNS) & F.col("doc_id").isNotNull())
     sets = named.groupBy("content").agg(F.min("doc_id").alias("first"))
     ones = stored(signed.join(sets.select(F.col("first").alias("doc_id"), "content"), ["doc_id", "content"]).dropDuplicates(["doc_id"]), "distinct-signatures")
-    tried = stored(candidate_ties(ones), "tried-ties")
-    first = connected(checked_ties(tried, docs))
-    left = stored(open_pairs(ones, first).join(tried, ["a", "b"], "left_anti"), "open-pairs")
-    links = checked_pairs(left, docs).unionAll(first.select(F.col("member").alias("a"), F.col("root").alias("b")))
+    first = connected(checked_ties(candidate_ties(ones), docs))
+    links = open_links(ones, first, docs).unionAll(first.select(F.col("member").alias("a"), F.col("root").alias("b")))
     ties = connected(links)
     roots = sets.join(ties, sets["first"] == ties["member"], "left").select("content", F.coalesce("root", "first").alias("class_id"))
     known = signed.select("doc_id", "content").distinct()
