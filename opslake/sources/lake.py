@@ -78,13 +78,18 @@ def read_clustered(spark: SparkSession, path: str, partition_col: str = "month")
 
 
 def write_layer(df: DataFrame, path: str, time_col: str, extra: list[str] | None = None) -> None:
-    """Partition a layer by the date of ``time_col`` plus domain or region columns where present."""
+    """Partition a layer by the date of ``time_col`` plus domain or region columns where present.
+
+    The rows of a folder meet before they are written, so the number of files
+    follows the folders and their sizes, not the number of tasks.
+    """
     extra = [c for c in (extra or []) if c in df.columns]
     copies = {c: f"__p_{c}" for c in extra}
     out = df.withColumn("__date", F.to_date(time_col))
     for c, p in copies.items():
         out = out.withColumn(p, F.col(c))
-    out.write.mode("overwrite").partitionBy("__date", *copies.values()).parquet(path)
+    folders = ["__date", *copies.values()]
+    out.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):
