@@ -115,6 +115,6 @@ def _regrouped(found: DataFrame, others: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one per text, with their own columns."""
-    kept = exact_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (sha256(normalised(F.col("text"))) == F.col("kept_digest"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = exact_groups(docs).where("kept").select("doc_id", "digest").alias("kept")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")) & (sha256(normalised(F.col("docs.text"))) == F.col("kept.digest"))
+    return docs.alias("docs").join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -43,18 +43,23 @@ class WordTokenizer:
 
     Valid for tokenizers that lower-case letters and drop white space before
     they merge letters, so that a word's ids don't depend on its neighbours.
+    Only special tokens spelled out in a text can span words or lie inside one;
+    such a text goes to the tokenizer whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.lower().split()
+        lower = text.lower()
+        if any(token in lower for token in self.special):
+            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        words = lower.split()
         if missing := set(words).difference(self.known):
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()

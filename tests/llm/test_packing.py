@@ -22,14 +22,13 @@ TEXTS = [
     (4, "word " * 700),
     (5, "It's 42 degrees — Été <|endoftext|> \x1c x"),
     (6, "It's 42 degrees — Été <|endoftext|> \x1c x"),
+    (7, "a <|endoftext|>b<|ENDOFTEXT|> c"),
     (None, "no id"),
 ]
 
 
 def ids_of(text, tokenizer_file):
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+    return [*Tokenizer.from_file(tokenizer_file).encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def best_fit_by_search(lengths, capacity):
