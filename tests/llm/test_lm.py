@@ -45,9 +45,10 @@ def test_base_equals_brute_force_and_model_beats_it(documents, sent):
 
 def test_probabilities_of_all_outcomes_sum_to_one():
     random = np.random.default_rng(1)
-    model = lm.MaxEnt(*(random.normal(size=x.shape).astype(np.float32) for x in (lm.MaxEnt.empty().classes, lm.MaxEnt.empty().words)))
+    empty = lm.MaxEnt.empty(20)
+    model = lm.MaxEnt(*(random.normal(size=x.shape).astype(np.float32) for x in (empty.classes, empty.words)))
     features = lm.context_features(np.array([5, 6, 7], np.uint64), np.array([0, 3]))[2:]
-    every = np.arange(lm.VOCABULARY + lm.GROUPS)
+    every = np.arange(20 * 20 + lm.GROUPS)
     assert abs((10 ** model.scores(np.repeat(features, len(every), 0), every)).sum() - 1) < 1e-4
 
 
