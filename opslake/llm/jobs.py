@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslake.llm import decontaminate, exact, extraction, language, lm, near, negatives, packing, personal, quality, substrings, whitening
+from opslake.llm import decontaminate, exact, extraction, language, lm, near, negatives, packing, personal, quality, shards, substrings, whitening
 from opslake.llm.corpus import fold, read_table
+from opslake.session import work_path
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -86,8 +87,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as packed id matrices with cumulative segment lengths and position resets."""
-    return packing.packed_sequences(read_table(spark, root, "documents").select("doc_id", "text"), tokenizer_file())
+    """Write all documents as binary shards of training sequences to the shared folder, and tell where each sequence is."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return shards.write_shards(docs, tokenizer_file(), work_path(spark, "llm", "training-shards"))
 
 
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:

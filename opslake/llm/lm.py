@@ -33,7 +33,7 @@ FEATURES = 5
 SENT_WORDS = 1 << 18
 #: A task of a training round learns about this many tokens before changes are averaged.
 TASK_TOKENS = 1 << 21
-ROUNDS, STEP_TOKENS, RATE = 3, 2048, 0.25
+ROUNDS, STEP_TOKENS, RATE = 3, 2048, 0.5
 
 #: Lower case for A to Z.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)

@@ -82,10 +82,11 @@ def word_tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS, id_type: str | None = None) -> DataFrame:
     """Tokenise ``doc_id`` and ``text`` into pieces of at most ``tokens`` ids.
 
-    A null or empty text has the end id alone. ``with_ids`` adds the ids.
+    A null or empty text has the end id alone. With ``id_type``, a numpy type,
+    a column ``ids`` holds the ids as bytes of that type.
     The definition file is read here and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -101,27 +102,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TO
                 ids = tokenizer.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
                     part = ids[at : at + 4 * tokens]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                    kept = np.frombuffer(part, "<u4").astype(id_type).tobytes() if id_type else b""
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), kept))
                 waiting += len(ids)
                 if waiting > 1 << 22:
-                    yield _batch(rows, with_ids)
+                    yield _batch(rows, id_type is not None)
                     rows, waiting = [], 0
-            yield _batch(rows, with_ids)
+            yield _batch(rows, id_type is not None)
 
-    schema = PIECE_SCHEMA + ", ids array<int>" if with_ids else PIECE_SCHEMA
+    schema = PIECE_SCHEMA + ", ids binary" if id_type else PIECE_SCHEMA
     return map_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), pieces, schema)
 
 
 def _batch(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [()] * 6
-    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-    arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=False)]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    if with_ids:
-        ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in columns[5]])]).astype(np.int32)
-        arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(columns[5]), "<i4"))))
-        names.append("ids")
-    return pa.RecordBatch.from_arrays(arrays, names)
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    kept = len(names) if with_ids else len(names) - 1
+    arrays = [pa.array(c, k) for c, k in zip(columns[:kept], kinds, strict=False)]
+    return pa.RecordBatch.from_arrays(arrays, names[:kept])
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +177,15 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def _grouped(pieces: DataFrame, size: int = GROUP_PIECES) -> DataFrame:
+def in_sequence_order(table: pa.Table, tokens: int, id_type: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place the pieces of a group: their order by place, sequences and offsets in that order, and all ids back to back."""
+    bins, offsets = best_fit_decreasing(table["length"].to_numpy(), tokens)
+    order = np.lexsort((offsets, bins))
+    ids = table["ids"].combine_chunks().take(pa.array(order))
+    return order, bins[order], offsets[order], np.frombuffer(b"".join(ids.to_pylist()), id_type)
+
+
+def grouped(pieces: DataFrame, size: int = GROUP_PIECES) -> DataFrame:
     """Add a random group number; groups hold about ``size`` pieces however many there are."""
     groups = -(-pieces.count() // size) or 1
     return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
@@ -193,7 +200,7 @@ def place_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
         table = table.append_column("sequence_id", pa.array(bins + (key[0].as_py() << 32)))
         return table.append_column("offset", pa.array(offsets))
 
-    return map_groups(_grouped(pieces.select("doc_id", "piece", "start", "length", "ids_crc32")), "group", place, PLACE_SCHEMA)
+    return map_groups(grouped(pieces.select("doc_id", "piece", "start", "length", "ids_crc32")), "group", place, PLACE_SCHEMA)
 
 
 def build_sequences(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -205,25 +212,21 @@ def build_sequences(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFra
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         word_tokenizer.cache_clear()  # of earlier tasks in this worker
-        lengths = table["length"].to_numpy()
-        bins, offsets = best_fit_decreasing(lengths, tokens)
-        order = np.lexsort((offsets, bins))
-        ids = table["ids"].combine_chunks()
-        first, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-        values = pa.array(np.concatenate([values[first[i] : first[i + 1]] for i in order.tolist()]))
-        ends = np.cumsum(lengths[order])
-        positions = np.arange(ends[-1], dtype=np.int32) - np.repeat(ends - lengths[order], lengths[order]).astype(np.int32)
-        heads = np.flatnonzero(np.diff(bins[order], prepend=-1))
+        order, bins, offsets, ids = in_sequence_order(table, tokens, "<i4")
+        lengths = table["length"].to_numpy()[order]
+        ends = np.cumsum(lengths)
+        positions = np.arange(ends[-1], dtype=np.int32) - np.repeat(ends - lengths, lengths).astype(np.int32)
+        heads = np.flatnonzero(np.diff(bins, prepend=-1))
         members = np.append(heads, len(order)).astype(np.int32)
         places = np.append(0, ends)[members].astype(np.int32)
-        begins = offsets[order].astype(np.int32)
+        begins = offsets.astype(np.int32)
         lists = lambda borders, items: pa.ListArray.from_arrays(pa.array(borders), items)
         sizes = np.diff(places)
         return pa.table(
             {
-                "sequence_id": bins[order][heads] + (key[0].as_py() << 32),
+                "sequence_id": bins[heads] + (key[0].as_py() << 32),
                 "n_tokens": sizes,
-                "input_ids": lists(places, values),
+                "input_ids": lists(places, pa.array(ids)),
                 "position_ids": lists(places, pa.array(positions)),
                 "cu_seqlens": lists(members + np.arange(len(members), dtype=np.int32), pa.array(np.insert(begins, members[1:], sizes))),
                 "doc_ids": lists(members, table["doc_id"].combine_chunks().take(pa.array(order))),
@@ -231,7 +234,7 @@ def build_sequences(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS) -> DataFra
             }
         )
 
-    return map_groups(_grouped(pieces, GROUP_PIECES_WITH_IDS), "group", build, SEQUENCE_SCHEMA)
+    return map_groups(grouped(pieces, GROUP_PIECES_WITH_IDS), "group", build, SEQUENCE_SCHEMA)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -246,4 +249,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The training sequences themselves, with ids, segment ends and positions."""
-    return build_sequences(stored(token_pieces(docs, tokenizer_file, tokens, with_ids=True), "pieces"), tokens)
+    return build_sequences(stored(token_pieces(docs, tokenizer_file, tokens, "<i4"), "pieces"), tokens)
