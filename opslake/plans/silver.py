@@ -175,7 +175,10 @@ def silver_roe_updates(spark: SparkSession, root: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rows of all 15 tables that fail validation, each with every failed rule."""
     cur = current_tables(spark, root)
-    parts = [silver_split(cur, t)[1] for t in specs.SOURCE_TABLES]
+    parts = []
+    for t in specs.SOURCE_TABLES:
+        _, rejected = q.split_silver(cur[t], t, {p: cur[p] for p in _parents(t)})
+        parts.append(stored_rows(rejected, t))  # accepted rows are of no use here and never stored
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -90,3 +90,23 @@ def test_names_claimed_twice_are_all_rejected(spark):
     accepted, rejected = q.split_silver(users, "users", {})
     assert sorted(r.id for r in accepted.collect()) == ["3", "4", "5"]
     assert [r.reasons for r in rejected.collect()] == [["unique:username"]] * 2
+
+
+def test_reject_list_stores_rejected_rows_only(spark, tmp_path, monkeypatch):
+    # Two regions made up for the test; the second one's infrastructure level is out of range.
+    spark.createDataFrame(
+        [("opsdb.raw.regions", 0, n, str(n), f'{{"before": null, "after": {{"id": "{n}", "infrastructure_level": "{level}"}}, '
+          f'"op": "c", "ts_ms": 1}}', BASE) for n, level in enumerate(("0.5", "7"))],
+        "topic string, partition int, offset bigint, key string, value string, ts timestamp",
+    ).write.parquet(f"{tmp_path}/change_events.parquet")
+    stored, store = [], silver.stored_rows
+
+    def counted(df, name):
+        rows = store(df, name)
+        stored.extend(r.id for r in rows.select("id").collect())
+        return rows
+
+    monkeypatch.setattr(silver, "stored_rows", counted)
+    rejects = silver.silver_rejects(spark, str(tmp_path)).collect()
+    assert [(r.source_table, r.id, r.reasons) for r in rejects] == [("regions", "1", ["range:infrastructure_level"])]
+    assert stored == ["1"]
