@@ -117,30 +117,45 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, left_time: str,
 
 def nearest_join(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str, right_time: str,
                  right_id: str, right_cols: dict[str, str], gap_col: str = "gap_seconds",
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, salt_buckets: int = 1024) -> DataFrame:
     """Attach the right row closest in time, before or after.
 
     The smaller absolute gap wins; equal gaps prefer the row at or before the
     left time, then the greater id. ``gap_col`` is right time minus left time
     in whole seconds (negative when the match is earlier).
+
+    Both directions are read off one shuffle on (key, bucket), as in ``asof_join``.
     """
-    names = list(right_cols)
-    back_cols = {f"__b_{o}": c for o, c in right_cols.items()}
-    fwd_cols = {f"__f_{o}": c for o, c in right_cols.items()}
-    back_cols["__b_t"], fwd_cols["__f_t"] = right_time, right_time
-    back = asof_join(left, right, left_key, left_time, right_key, right_time, right_id, back_cols,
-                     direction="backward", bucket_seconds=bucket_seconds)
-    lcols = left.columns
-    both = asof_join(back, right, left_key, left_time, right_key, right_time, right_id, fwd_cols,
-                     direction="forward", bucket_seconds=bucket_seconds)
-    lt = F.unix_micros(F.col(left_time))
-    gap_b = lt - F.unix_micros(F.col("__b_t"))
-    gap_f = F.unix_micros(F.col("__f_t")) - lt
-    use_back = F.col("__b_t").isNotNull() & (F.col("__f_t").isNull() | (gap_b <= gap_f))
-    use_fwd = F.col("__f_t").isNotNull() & ~F.coalesce(use_back, F.lit(False))
-    picked = [F.when(use_back, F.col(f"__b_{o}")).when(use_fwd, F.col(f"__f_{o}")).alias(o) for o in names]
-    gap = F.when(use_back, -gap_b).when(use_fwd, gap_f)
-    return both.select(*lcols, *picked, F.floor(gap / F.lit(1_000_000)).cast("bigint").alias(gap_col))
+    lt = _prepare_left(left, left_key, left_time, "backward", bucket_seconds, salt_buckets)
+    r = (right.where(F.col(right_key).isNotNull() & F.col(right_time).isNotNull())
+         .select(F.col(right_key).alias(_K), _time(right_time, "backward").alias(_T), F.col(right_id).alias(_RID),
+                 F.struct(_time(right_time, "backward").alias("t"),
+                          F.struct(*[F.col(c).alias(o) for o, c in right_cols.items()]).alias("row")).alias(_PAY))
+         .withColumn(_B, _bucket(bucket_seconds)))
+
+    rows = lt.withColumn(_ORD, F.lit(1)).unionByName(r.withColumn(_ORD, F.lit(0)), allowMissingColumns=True)
+    bucket = Window.partitionBy(_K, _B).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lefts = rows.withColumns({
+        "__back": F.last(_PAY, ignorenulls=True).over(bucket.orderBy(_T, _ORD, _RID)),
+        "__next": F.last(_PAY, ignorenulls=True).over(bucket.orderBy(F.desc(_T), _ORD, _RID)),
+    }).where(F.col(_ORD) == 1)
+
+    need = (lefts.where(F.col(_LB) & (F.col("__back").isNull() | F.col("__next").isNull()))
+            .select(_K, _B).distinct().withColumn(_SEED, F.lit(True)))
+    ends = r.groupBy(_K, _B).agg(F.max_by(_PAY, F.struct(_T, _RID)).alias("__end"),
+                                 F.max_by(_PAY, F.struct(-F.col(_T), _RID)).alias("__start"))
+    others = Window.partitionBy(_K).rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (need.join(ends, [_K, _B], "full")
+             .withColumns({"__seed_back": F.last("__end", ignorenulls=True).over(others.orderBy(_B)),
+                           "__seed_next": F.last("__start", ignorenulls=True).over(others.orderBy(F.desc(_B)))})
+             .where(F.col(_SEED)).select(_K, _B, "__seed_back", "__seed_next"))
+    both = lefts.join(seeds, [_K, _B], "left").withColumns({
+        "__back": F.coalesce("__back", "__seed_back"), "__next": F.coalesce("__next", "__seed_next")})
+    gap_back, gap_next = F.col(_T) - F.col("__back.t"), F.col("__next.t") - F.col(_T)
+    use_back = F.col("__back").isNotNull() & (F.col("__next").isNull() | (gap_back <= gap_next))
+    found = both.withColumn(_M, F.when(use_back, F.col("__back")).otherwise(F.col("__next")))
+    return found.select(*left.columns, *[F.col(f"{_M}.row.{o}").alias(o) for o in right_cols],
+                        F.floor((F.col(f"{_M}.t") - F.col(_T)) / F.lit(1_000_000)).cast("bigint").alias(gap_col))
 
 
 def prior_count(left: DataFrame, right: DataFrame, left_key: str, left_time: str, right_key: str, right_time: str,

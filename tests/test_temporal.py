@@ -99,3 +99,15 @@ def test_latest_per_key_orders_nulls_last_then_id(spark):
                                 ("e", "v", None)], "id string, unit string, event_time timestamp")
     got = {r["unit"]: r["id"] for r in latest_per_key(df, ["unit"]).collect()}
     assert got == {"u": "b", "v": "e"}
+
+
+def shuffles(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_nearest_join_shuffles_no_more_than_one_asof_join(spark, capsys):
+    left = spark.range(10).selectExpr("id AS lid", "id % 3 AS key", "timestamp_seconds(id) AS ts")
+    right = spark.range(10).selectExpr("id AS rid", "id % 3 AS key", "timestamp_seconds(id) AS ts")
+    args = (left, right, "key", "ts", "key", "ts", "rid", {"wid": "rid"})
+    assert 0 < shuffles(nearest_join(*args), capsys) <= shuffles(asof_join(*args), capsys)
