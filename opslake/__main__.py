@@ -20,7 +20,8 @@ from opslake.streaming.source import read_kafka_changes
 
 MODULES = [gold, cdc, lookups, silver, serving, warehouse, analytics, streaming]
 # Functions of (spark, root, ...) that are building blocks rather than jobs.
-HELPERS = {"mart", "silver", "warehouse", "stream_mart", "current_tables", "feed", "staged_stream"}
+HELPERS = {"mart", "silver", "warehouse", "stream_mart", "current_tables", "feed", "unstaged_messages",
+           "append_messages", "maintain_tables"}
 
 
 def available_jobs() -> dict:
