@@ -160,7 +160,7 @@ def layer_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     for name in marts.MARTS:
         path = f"{out}/marts/{name}"
         m = marts.build_mart(name, cur)
-        lake.write_layer(m, path, "event_time", ["region_id"])
+        lake.write_layer(m, path, "event_time", sort_cols=["region_id"])
         written.append(("gold", name, path))
     for name, (rows_of, _, sort_cols) in WAREHOUSE_SHAPES.items():
         lake.write_clustered(rows_of(cur), f"{out}/warehouse/{name}", "timestamp", sort_cols)

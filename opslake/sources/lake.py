@@ -77,8 +77,13 @@ def read_clustered(spark: SparkSession, path: str, partition_col: str = "month")
     return df.drop(hidden) if hidden in df.columns else df
 
 
-def write_layer(df: DataFrame, path: str, time_col: str, extra: list[str] | None = None) -> None:
-    """Partition a layer by the date of ``time_col`` plus domain or region columns where present.
+def write_layer(df: DataFrame, path: str, time_col: str, extra: list[str] | None = None,
+                sort_cols: list[str] | None = None) -> None:
+    """Partition a layer by the date of ``time_col`` plus domain columns where present.
+
+    Columns whose values grow in number with the data, such as regions, belong
+    in ``sort_cols``: a folder for each value would hold a row or two. Rows are
+    sorted by them inside each file for min/max skipping.
 
     The rows of a folder meet before they are written, so the number of files
     follows the folders and their sizes, not the number of tasks.
@@ -89,7 +94,10 @@ def write_layer(df: DataFrame, path: str, time_col: str, extra: list[str] | None
     for c, p in copies.items():
         out = out.withColumn(p, F.col(c))
     folders = ["__date", *copies.values()]
-    out.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).parquet(path)
+    out = out.hint("rebalance", *folders)
+    if sort_cols:
+        out = out.sortWithinPartitions(*folders, *sort_cols)
+    out.write.mode("overwrite").partitionBy(*folders).parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):

@@ -81,3 +81,13 @@ def test_month_filter_prunes_partitions(spark):
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(__month" in plan and "PushedFilters: [IsNotNull(region_id)" in plan
     assert q.count() == 1
+
+
+def test_a_layer_sorted_by_region_has_no_folder_for_each(spark):
+    path = tempfile.mkdtemp(prefix="opslake-layer-") + "/t"
+    rows = spark.range(200).selectExpr("concat('r', id % 50) AS region_id", "timestamp_seconds(id % 2 * 86400) AS event_time")
+    lake.write_layer(rows, path, "event_time", sort_cols=["region_id"])
+    stored = spark.read.parquet(path)
+    assert sorted(stored.select(*rows.columns).collect()) == sorted(rows.collect())
+    files = stored.groupBy(F.input_file_name()).agg(F.collect_list("region_id").alias("regions")).collect()
+    assert len(files) == 2 and all(f.regions == sorted(f.regions) for f in files)
