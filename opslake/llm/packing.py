@@ -13,6 +13,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ GROUP_PIECES = 4096
 GROUP_PIECES_WITH_IDS = 1536
 #: Words whose ids a task remembers; beyond it, the memory starts afresh.
 REMEMBERED_WORDS = 1_200_000
+#: Bytes of text whose new words are learned together.
+LEARNED_BYTES = 1 << 20
+#: ASCII punctuation that never merges with a letter before it; an apostrophe may (``'s``).
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACE_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
@@ -38,6 +44,11 @@ SEQUENCE_SCHEMA = (
 )
 
 
+def only_letters(word: bytes) -> bool:
+    """Whether a UTF-8 word has nothing but letters, also once it is normalised and in lower case."""
+    return word.isalpha() or (not word.isascii() and normalize("NFC", word.decode()).lower().isalpha())
+
+
 class WordTokenizer:
     """Token ids of whole texts, remembering the ids of each word.
 
@@ -45,29 +56,72 @@ class WordTokenizer:
     they merge letters, so that a word's ids don't depend on its neighbours.
     Only special tokens spelled out in a text can span words or lie inside one;
     such a text goes to the tokenizer whole.
+
+    Letters and the punctuation after them are learned apart, as the tokenizer
+    splits them anyway. Nothing of ASCII letters is left to normalise or to
+    split, so they go straight to the tokenizer's model, which takes a fraction
+    of the time.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        lower = text.lower()
-        if any(token in lower for token in self.special):
-            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        words = lower.split()
-        if missing := set(words).difference(self.known):
+    def encode(self, texts: Iterator[bytes]) -> Iterator[bytes]:
+        """The ids of each UTF-8 text as little-endian unsigned 32-bit integers.
+
+        New words are learned for many texts at once, while what the tokenizer needs for it is still in the processor's cache.
+        """
+        waiting: list[list[bytes] | bytes] = []  # the words of each text, or its ids
+        size = 0
+        for text in texts:
+            lower = text.lower()
+            if any(token in lower for token in self.special):
+                waiting.append(np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes())
+            else:
+                waiting.append(lower.split())
+            size += len(text)
+            if size > LEARNED_BYTES:
+                yield from self._encode_words(waiting)
+                waiting, size = [], 0
+        yield from self._encode_words(waiting)
+
+    def _encode_words(self, texts: list[list[bytes] | bytes]) -> Iterator[bytes]:
+        words = set(chain.from_iterable(text for text in texts if isinstance(text, list)))
+        if missing := words.difference(self.known):
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                missing = set(words)
-            self._learn(list(missing))
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
+                missing = words
+            self._learn(missing)
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, text)) if isinstance(text, list) else text
+
+    def _learn(self, words: set[bytes]) -> None:
+        marked = []
+        for word in words:
+            letters = word.rstrip(MARKS)
+            if len(letters) < len(word) and only_letters(letters):
+                marked.append((word, letters, word[len(letters) :]))
+        parts = words.difference(word for word, _, _ in marked)
+        for _, letters, end in marked:
+            parts.add(letters)
+            parts.add(end)
+        parts.difference_update(self.known.keys() & parts)
+        plain = [part for part in parts if part.isalpha()]
+        if others := list(parts.difference(plain)):
+            self._learn_any(others)
+        found = [[token.id for token in self.model.tokenize(part.decode())] for part in plain]
+        data, at = np.array(list(chain.from_iterable(found)), "<u4").tobytes(), 0
+        for part, ids in zip(plain, found, strict=True):
+            self.known[part] = data[at : at + 4 * len(ids)]
+            at += 4 * len(ids)
+        self.known.update((word, self.known[letters] + self.known[end]) for word, letters, end in marked)
+
+    def _learn_any(self, words: list[bytes]) -> None:
         found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
         owner = np.array(found.word_ids, np.int64)
@@ -98,8 +152,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TO
         for batch in batches:
             rows: list[tuple] = []
             waiting = 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-                ids = tokenizer.encode(text) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(text_bytes(batch.column(1))), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
                     part = ids[at : at + 4 * tokens]
                     kept = np.frombuffer(part, "<u4").astype(id_type).tobytes() if id_type else b""

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from opslake.llm.packing import best_fit_decreasing, pack_documents, packed_sequences
+from opslake.llm.packing import WordTokenizer, best_fit_decreasing, pack_documents, packed_sequences
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,17 @@ def test_best_fit_equals_search(lengths):
             ends += lengths[i]
 
 
+def test_plain_words_go_straight_to_the_model(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    given_whole, learn_any = [], words._learn_any
+    words._learn_any = lambda found: given_whole.extend(found) or learn_any(found)
+    text = "Plain words, (don't) plain. x.'s it's; WORDS... a_b? café! Ünder x\u0338= e\u0301. İ. \u0958. é.— 12,5 a1b2. ab'."
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(iter([text.encode(), b"", b"words."]))]
+    assert found == [ids_of(t, tokenizer_file)[:-1] for t in (text, "", "words.")]
+    assert not {b"plain", b"words", b"words,", b"plain.", b"words..."} & set(given_whole)
+
+
 def test_every_token_gets_a_place(documents, tokenizer_file):
     rows = pack_documents(documents(TEXTS), tokenizer_file, tokens=256).collect()
     for doc_id, text in TEXTS:
