@@ -297,11 +297,20 @@ def open_links(signed: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFr
     rows = sides.join(signed.select("doc_id", "marks"), "doc_id").select("block", "side", "band", "doc_id", "class_id", "marks")
     schema = "block long, side int, band int, doc_id long, class_id long, marks binary"
     wanted = stored(map_batches(rows.repartition("block").sortWithinPartitions("block"), open_members, schema), "open-texts")
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    told = wanted.join(texts, "doc_id").select(*wanted.columns, "text")
+    told = wanted.join(texts_of(wanted, docs), "doc_id").select(*wanted.columns, "text")
     return map_batches(told.repartition("block").sortWithinPartitions("block"), check_blocks, "a long, b long")
 
 
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that ``ids`` names in its column ``doc_id``, however often.
+
+    Both are stored, so that Spark knows how few they are: it then sends the ids to the texts, and moves only these texts.
+    """
+    named = stored(ids.select("doc_id").distinct(), "text-ids")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return stored(texts.join(named, "doc_id", "left_semi"), "texts")
+
+
 def similar(one: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY) -> bool:
     """Whether two ordered sets have at least this Jaccard similarity."""
     if min(len(one), len(other)) < similarity * max(len(one), len(other)) - 1e-9:
@@ -313,7 +322,8 @@ def similar(one: np.ndarray, other: np.ndarray, similarity: float = SIMILARITY)
 
 def checked_ties(ties: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The ties whose whole texts reach the similarity."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    ties = stored(ties, "likely-ties")
+    texts = texts_of(ties.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     one = ties.join(texts.withColumnsRenamed({"doc_id": "a", "text": "one"}), "a")
     both = one.join(texts.withColumnsRenamed({"doc_id": "b", "text": "other"}), "b").select("a", "b", "one", "other")
 

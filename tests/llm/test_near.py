@@ -94,6 +94,13 @@ def test_pairs_in_different_parts_of_a_bucket(documents, one_bucket):
     assert {r.doc_id: r.class_id for r in near.near_classes(documents(rows)).collect()} == {i: i % 600 for i in range(1200)}
 
 
+def test_only_texts_of_named_documents_move(documents):
+    docs = documents([(1, "a b"), (2, None), (2, "c"), (3, "d"), (None, "e")])
+    ids = docs.sparkSession.createDataFrame([(2,), (2,), (1,), (9,), (None,)], "doc_id long")
+    found = near.texts_of(ids, docs)
+    assert sorted(map(tuple, found.collect())) == [(1, "a b"), (2, ""), (2, "c")]
+
+
 def test_run_sets_and_estimates():
     texts = [" ".join(f"w{i}" for i in range(a, a + 500)) for a in (0, 25, 1000)] + ["", "one two", "a b c d e a b c d e"]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
