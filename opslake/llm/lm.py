@@ -150,8 +150,10 @@ class MaxEnt:
 
     @staticmethod
     def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        scores = weights.take(rows[:, 0], 0)
-        for k in range(1, FEATURES):
+        scores = weights.take(rows[:, 1], 0)
+        same = len(rows) > 0 and (rows[:, 0] == rows[0, 0]).all()  # the empty context's row, of classes
+        scores += weights[rows[0, 0]] if same else weights.take(rows[:, 0], 0)
+        for k in range(2, FEATURES):
             scores += weights.take(rows[:, k], 0)
         scores -= scores.max(1, keepdims=True)
         np.exp(scores, out=scores)
@@ -222,7 +224,7 @@ def fit_rounds(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, t
                     token, first = tokens(data, offsets)
                     own.fit(context_features(token, first), known.outcomes(token, known.look_up(token)[1]), squares)
             parts = [(a - b).astype(np.float16) for a, b in ((own.classes, before.classes), (own.words, before.words))]
-            parts += [(s > 0).astype(np.int32) for s in squares]
+            parts += [(s > 0).astype(np.uint8) for s in squares]
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in parts], ["classes", "words", "class_tasks", "word_tasks"])
 
         mine = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text").coalesce(tasks)
@@ -230,22 +232,22 @@ def fit_rounds(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, t
         total = changes.rdd.map(read_change).treeAggregate(None, add_changes, add_changes, depth=3)
         if total is None:  # no documents
             continue
-        classes, words, class_tasks, word_tasks = total
+        classes, words, class_tasks, word_tasks = (x.astype(kind) for x, kind in zip(total, ("f4", "f4", "i4", "i4"), strict=True))
         model.classes += classes.reshape(model.classes.shape) / np.maximum(class_tasks, 1)[:, None]
         model.words += words.reshape(model.words.shape) / np.maximum(word_tasks, 1)[:, None]
     return model
 
 
 def read_change(row: Row) -> list[np.ndarray]:
-    """What one task changed, and which rows of weights it met."""
-    return [np.frombuffer(x, kind).astype(to) for x, kind, to in zip(row, ("f2", "f2", "i4", "i4"), ("f4", "f4", "i4", "i4"), strict=True)]
+    """What one task changed, in half precision, and which rows of weights it met."""
+    return [np.frombuffer(x, kind) for x, kind in zip(row, ("f2", "f2", "u1", "u1"), strict=True)]
 
 
 def add_changes(one: list[np.ndarray] | None, other: list[np.ndarray] | None) -> list[np.ndarray] | None:
-    """The sum of two tasks' changes; None stands for no task."""
+    """The sum of two tasks' changes, in single precision; None stands for no task."""
     if one is None or other is None:
         return other if one is None else one
-    return [a + b for a, b in zip(one, other, strict=True)]
+    return [np.add(a, b, dtype=kind) for a, b, kind in zip(one, other, ("f4", "f4", "i4", "i4"), strict=True)]
 
 
 PART_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"

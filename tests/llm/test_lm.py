@@ -52,5 +52,16 @@ def test_probabilities_of_all_outcomes_sum_to_one():
     assert abs((10 ** model.scores(np.repeat(features, len(every), 0), every)).sum() - 1) < 1e-4
 
 
+def test_changes_travel_in_half_precision_and_add_up_in_single():
+    change = [np.full(4, 1 / 3, "f2"), np.full(4, 2048, "f2"), np.ones(4, "u1"), np.ones(4, "u1")]
+    one = lm.read_change([x.tobytes() for x in change])
+    assert [x.nbytes for x in one] == [8, 8, 4, 4]
+    total = one
+    for _ in range(299):
+        total = lm.add_changes(total, one)
+    assert total[0].dtype == np.float32 and np.allclose(total[0], 300 * float(change[0][0]), rtol=1e-5)
+    assert total[1].tolist() == [300 * 2048] * 4 and total[2].tolist() == [300] * 4
+
+
 def test_no_documents(documents):
     assert lm.score_texts(documents([(1, "x")]).limit(0), F.lit(True)).count() == 0
